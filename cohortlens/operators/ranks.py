@@ -236,40 +236,49 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, levels: Sequence[str])
     )
 
 
-def _count_u_at_most(m: int, n: int, u: int) -> float:
-    """Arrangements of two samples of sizes m and n whose U statistic is at most u.
+def _exact_pvalue_function():
+    """Build the exact two-sided Mann-Whitney p-value as a self-contained function.
 
-    These are the coefficients of the Gaussian binomial [m + n choose m] up to
-    degree u, built as the product of (1 - q^(n + i)) / (1 - q^i), i = 1..m.
+    It is defined in a closure so that Spark ships it to Python workers by
+    value, without the workers having to import this package.
     """
-    if u < 0:
-        return 0.0
-    poly = np.zeros(u + 1)
-    poly[0] = 1.0
-    for i in range(1, m + 1):
-        s = n + i
-        if s <= u:
-            poly[s:] = poly[s:] - poly[: u + 1 - s].copy()
-        for start in range(i):
-            poly[start::i] = np.cumsum(poly[start::i])
-    return float(poly.sum())
-
-
-def mann_whitney_exact_pvalue(n0: int, n1: int, u0: float) -> float:
-    """Two-sided exact p-value for U without ties: min(1, 2 P(U <= min(U0, U1)))."""
     from math import comb
 
-    m, n = sorted((int(n0), int(n1)))
-    u_small = int(round(min(u0, n0 * n1 - u0)))
-    total = float(comb(m + n, m))
-    return min(1.0, 2.0 * _count_u_at_most(m, n, u_small) / total)
+    def count_u_at_most(m: int, n: int, u: int) -> float:
+        # Arrangements of samples of sizes m and n with U <= u: the coefficients of the
+        # Gaussian binomial [m + n choose m] up to degree u, built as the product of
+        # (1 - q^(n + i)) / (1 - q^i) for i = 1..m.
+        if u < 0:
+            return 0.0
+        poly = np.zeros(u + 1)
+        poly[0] = 1.0
+        for i in range(1, m + 1):
+            s = n + i
+            if s <= u:
+                poly[s:] = poly[s:] - poly[: u + 1 - s].copy()
+            for start in range(i):
+                poly[start::i] = np.cumsum(poly[start::i])
+        return float(poly.sum())
 
+    def exact_pvalue(n0: int, n1: int, u0: float) -> float:
+        m, n = sorted((int(n0), int(n1)))
+        u_small = int(round(min(u0, n0 * n1 - u0)))
+        return min(1.0, 2.0 * count_u_at_most(m, n, u_small) / float(comb(m + n, m)))
 
-@F.pandas_udf("double")
-def _exact_pvalue_udf(n0: pd.Series, n1: pd.Series, u0: pd.Series) -> pd.Series:
-    return pd.Series(
-        [mann_whitney_exact_pvalue(a, b, u) for a, b, u in zip(n0, n1, u0)], dtype="float64"
-    )
+    return exact_pvalue
+
+
+mann_whitney_exact_pvalue = _exact_pvalue_function()
+mann_whitney_exact_pvalue.__doc__ = "Two-sided exact p-value of U without ties: min(1, 2 P(U <= min(U0, U1)))."
+
+
+def _exact_pvalue_udf():
+    exact_pvalue = _exact_pvalue_function()
+
+    def compute(n0: pd.Series, n1: pd.Series, u0: pd.Series) -> pd.Series:
+        return pd.Series([exact_pvalue(a, b, u) for a, b, u in zip(n0, n1, u0)], dtype="float64")
+
+    return F.pandas_udf(compute, "double")
 
 
 # Samples at most this small, without ties, use the exact distribution of U.
@@ -321,7 +330,7 @@ def mann_whitney(df: DataFrame, keys: Sequence[str], group: str, value: str, fir
     )
     exact_rows = (
         with_u.where(exact)
-        .withColumn("pvalue", _exact_pvalue_udf(F.col("n0"), F.col("n1"), F.col("statistic")))
+        .withColumn("pvalue", _exact_pvalue_udf()(F.col("n0"), F.col("n1"), F.col("statistic")))
         .withColumn("method", F.lit("exact"))
     )
     return asymptotic.unionByName(exact_rows).drop("__sigma").withColumn(
