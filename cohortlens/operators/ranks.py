@@ -6,9 +6,11 @@ ranks and exact quantiles; a window over one unpartitioned sort would run as a
 single task, so the ordering is split into value buckets instead:
 
 1. Approximate cut points per variable (``percentile_approx`` over the distinct
-   values, a few numbers per variable) are fetched once and written into the
-   plan as literals, so every branch of the plan sees the same buckets. They
-   only balance the work; results do not depend on them.
+   values, a few numbers per variable) are computed once per query execution
+   as a scalar subquery, so every branch of the plan and every retried task
+   sees the same buckets. They only balance the work; results do not depend
+   on them. The number of buckets follows the estimated input size, so small
+   inputs use a single ordered window and skip the cuts.
 2. A running sum of counts is taken within each (key, bucket), in parallel.
 3. Each bucket's total (one row per key and bucket) gives the offset of all
    earlier buckets through a small window, joined back.
@@ -32,40 +34,68 @@ from pyspark.sql import functions as F
 from cohortlens.functions.pvalues import chi2_upper_tail, normal_two_sided
 
 
-def _default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+# Target bytes of distinct-value counts per bucket; the bucket count grows with the input.
+BUCKET_BYTES_CONF = "cohortlens.rank.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 1024 * 1024
 
 
-def _bucket_expression(df: DataFrame, value: str, cut_keys: Sequence[str], n_buckets: int) -> Column:
-    """Bucket number per row from approximate cuts, fetched once as literals."""
-    if n_buckets <= 1:
-        return F.lit(0)
+def estimated_size_in_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame's optimized plan, without running it."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for ordering ``df``: one per ``cohortlens.rank.bucketBytes`` of estimated size.
+
+    Capped by ``spark.sql.shuffle.partitions``; small inputs get one bucket and
+    skip the cut computation entirely.
+    """
+    conf = df.sparkSession.conf
+    parts = max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    target = max(1, int(conf.get(BUCKET_BYTES_CONF, str(DEFAULT_BUCKET_BYTES))))
+    size = estimated_size_in_bytes(df)
+    if size is None:
+        return parts
+    return max(1, min(parts, -(-size // target)))
+
+
+def _with_bucket(df: DataFrame, value: str, cut_keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Add ``__b``: how many approximate cut points lie strictly below the value.
+
+    The cuts are computed in the same query as a scalar subquery (one array per
+    cut key in a map), which Spark evaluates once per execution, so every
+    branch and every retried task sees the same buckets. The count of cuts
+    below the value is a binary search over the sorted array, one column per
+    halving step.
+    """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(1000, 20 * n_buckets)
-    cut_rows = (
-        df.groupBy(*cut_keys)
-        .agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("__cuts"))
-        .collect()
-    )
     v = F.col(value).cast("double")
-
-    def count_below(cuts) -> Column:
-        cuts = sorted({float(c) for c in (cuts or []) if c is not None})
-        if not cuts:
-            return F.lit(0)
-        return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < v))
-
-    if not cut_keys:
-        return count_below(cut_rows[0]["__cuts"]) if cut_rows else F.lit(0)
-    expr = None
-    for row in cut_rows:
-        cond = None
-        for k in cut_keys:
-            term = F.col(k).isNull() if row[k] is None else (F.col(k) == F.lit(row[k]))
-            cond = term if cond is None else cond & term
-        expr = (F.when(cond, count_below(row["__cuts"])) if expr is None
-                else expr.when(cond, count_below(row["__cuts"])))
-    return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
+    cuts_of = F.array_sort(F.array_distinct(F.percentile_approx(v, probs, accuracy)))
+    empty = F.array().cast("array<double>")
+    if cut_keys:
+        key = F.struct(*[F.col(k) for k in cut_keys])
+        table = df.groupBy(*cut_keys).agg(cuts_of.alias("__cuts")).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.struct(*[F.col(k) for k in cut_keys]), F.col("__cuts"))))
+        )
+        cuts = F.coalesce(F.element_at(table.scalar(), key), empty)
+    else:
+        cuts = F.coalesce(df.agg(cuts_of).scalar(), empty)
+    out = df.withColumn("__cuts", cuts).withColumn("__b", F.lit(0))
+    step = 1
+    while step * 2 <= n_buckets:
+        step *= 2
+    while step >= 1:
+        probe = F.col("__b") + F.lit(step)
+        out = out.withColumn(
+            "__b",
+            F.when((probe <= F.size("__cuts")) & (F.element_at("__cuts", probe) < v), probe).otherwise(F.col("__b")),
+        )
+        step //= 2
+    return out.drop("__cuts")
 
 
 def cumulative_counts(
@@ -84,9 +114,16 @@ def cumulative_counts(
     per-variable bucket cuts; other keys share them.
     """
     keys = list(keys)
-    n_buckets = _default_buckets(counts) if n_buckets is None else n_buckets
-    bucket = _bucket_expression(counts, value, list(cut_keys), n_buckets)
-    bucketed = counts.withColumn("__b", bucket)
+    n_buckets = bucket_count(counts) if n_buckets is None else n_buckets
+    if n_buckets <= 1:
+        ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        whole = Window.partitionBy(*keys)
+        return (
+            counts.withColumn("cum", F.sum(weight).over(ordered))
+            .withColumn("n", F.sum(weight).over(whole))
+            .withColumn("below", F.col("cum") - F.col(weight))
+        )
+    bucketed = _with_bucket(counts, value, list(cut_keys), n_buckets)
     within = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     running = bucketed.withColumn("__cum_in", F.sum(weight).over(within))
     totals = running.groupBy(*keys, "__b").agg(F.max("__cum_in").alias("__bt"))

@@ -87,3 +87,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     ka = ranks.kruskal_wallis(a, "g", "v", ["g0", "g1", "g2"]).collect()[0]
     kb = ranks.kruskal_wallis(b, "g", "v", ["g0", "g1", "g2"]).collect()[0]
     assert ka["h"] == pytest.approx(kb["h"], abs=1e-12) and ka["tie_term"] == kb["tie_term"]
+
+
+def test_forced_buckets_give_the_same_tests_and_quantiles(spark):
+    rng = np.random.default_rng(5)
+    rows = [("v%d" % (i % 2), float(i % 3 == 0), float(x)) for i, x in enumerate(rng.integers(0, 300, 2000))]
+    df = spark.createDataFrame(rows, "variable string, g double, x double")
+    def run():
+        mw = ranks.mann_whitney(df, ["variable"], "g", "x", 0.0, 1.0).orderBy("variable").collect()
+        q = ranks.exact_quantiles(df, ["variable", "g"], "x", {"m": 0.5}, cut_keys=["variable"]).orderBy("variable", "g").collect()
+        return [(r["statistic"], r["pvalue"]) for r in mw], [r["m"] for r in q]
+    single = run()
+    spark.conf.set(ranks.BUCKET_BYTES_CONF, "1")
+    try:
+        bucketed = run()
+    finally:
+        spark.conf.unset(ranks.BUCKET_BYTES_CONF)
+    assert bucketed[1] == single[1]
+    for (u1, p1), (u2, p2) in zip(single[0], bucketed[0]):
+        assert u1 == u2 and p1 == pytest.approx(p2, abs=1e-12)
