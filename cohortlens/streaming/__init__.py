@@ -1,0 +1 @@
+"""Incremental versions of the panel analyses on Structured Streaming."""

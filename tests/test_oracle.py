@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortlens.plans import analyses
+from cohortlens.plans.catalog import analyses_by_name
 from cohortlens.plans.oracle import oracle_queries
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -18,6 +18,6 @@ def test_analysis_matches_reference_sql(spark, data_root, folder, name):
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     columns, expected = duckdb_rows(data_dir, oracle_queries()[name])
-    result = getattr(analyses, name)(spark, data_dir)
+    result = analyses_by_name()[name](spark, data_dir)
     assert result.columns == columns
     assert_same_rows([tuple(r) for r in result.collect()], expected, rel=1e-7, abs_tol=1e-7)
