@@ -60,9 +60,9 @@ def infer_column_types(text: DataFrame) -> dict[str, str]:
         col = F.col(c)
         aggs += [
             F.count(col).alias(f"n{i}"),
-            F.count_if(~col.rlike(INTEGER_LITERAL) | col.try_cast("bigint").isNull()).alias(f"i{i}"),
-            F.count_if(~col.rlike(DECIMAL_LITERAL)).alias(f"d{i}"),
-            F.count_if(~col.rlike(ISO_TIMESTAMP) | col.try_cast("timestamp").isNull()).alias(f"t{i}"),
+            F.count_if(col.isNotNull() & (~col.rlike(INTEGER_LITERAL) | col.try_cast("bigint").isNull())).alias(f"i{i}"),
+            F.count_if(col.isNotNull() & ~col.rlike(DECIMAL_LITERAL)).alias(f"d{i}"),
+            F.count_if(col.isNotNull() & (~col.rlike(ISO_TIMESTAMP) | col.try_cast("timestamp").isNull())).alias(f"t{i}"),
         ]
     stats = text.agg(*aggs).first()
     rows = stats["__rows"]
