@@ -7,19 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import analyses, streams
+from cohortlens.plans import analyses, reports, streams
 
 
 def _public_functions(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if fn.__module__ == module.__name__ and not name.startswith("_")
+        if fn.__module__ == module.__name__ and not name.startswith("_") and name != "flatten"
     }
 
 
 def analyses_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (analyses, streams):
+    for module in (analyses, streams, reports):
         found.update(_public_functions(module))
     return found
