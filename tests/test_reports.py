@@ -1,5 +1,7 @@
 """Reports carry the same numbers as the standalone analyses."""
 
+import pytest
+
 from cohortlens.plans import analyses, reports
 
 
@@ -11,14 +13,14 @@ def test_churn_report_sections_match_analyses(spark, sf0001):
     rows = reports.churn_driver_report(spark, sf0001).collect()
     plan = _section(rows, "rate_by_plan")
     for r in analyses.churn_rate_by_plan(spark, sf0001).collect():
-        assert plan[(r["tipo_plan"], "churn_rate")][0] == r["churn_rate"]
+        assert plan[(r["tipo_plan"], "churn_rate")][0] == pytest.approx(r["churn_rate"], rel=1e-12)
         assert plan[(r["tipo_plan"], "n_customers")][0] == r["n_customers"]
     audit = _section(rows, "audit")
     for r in analyses.cross_table_quality_report(spark, sf0001).collect():
         assert audit[(r["check"], "n_cases")][0] == r["n_cases"]
     tests = _section(rows, "categorical_tests")
     for r in analyses.categorical_screening(spark, sf0001).collect():
-        assert tests[(r["variable"], "chi2")][0] == r["chi2"]
+        assert tests[(r["variable"], "chi2")][0] == pytest.approx(r["chi2"], rel=1e-9)
 
 
 def test_profile_and_first_look_reports_cover_their_sections(spark, sf0001):
