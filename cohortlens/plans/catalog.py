@@ -7,19 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import analyses, reports, streams
+from cohortlens.plans import analyses, modeling, reports, streams
+
+
+# Public helpers of the plan modules that are not analyses of (spark, data_dir).
+_HELPERS = {"flatten", "churn_pipeline", "fit", "time_split", "modelling_table"}
 
 
 def _public_functions(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if fn.__module__ == module.__name__ and not name.startswith("_") and name != "flatten"
+        if fn.__module__ == module.__name__ and not name.startswith("_")
+        and name not in _HELPERS
     }
 
 
 def analyses_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (analyses, streams, reports):
+    for module in (analyses, streams, reports, modeling):
         found.update(_public_functions(module))
     return found
