@@ -25,6 +25,7 @@ from cohortlens.operators import association, cohort, distribution, profile, qua
 from cohortlens.operators.cleaning import CUSTOMER_NUMERIC_COLUMNS, MARITAL_CATALOG, PLAN_CATALOG, clean_customers
 from cohortlens.plans import analyses
 from cohortlens.plans.inputs import raw_customers, raw_panel
+from cohortlens.sources.storage import checkpoint_root
 
 REPORT_SCHEMA = "section string, item string, metric string, value double, text string"
 
@@ -56,6 +57,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def churn_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes go with churn: reconcile, audit, clean, roll up, describe, test, present."""
+    checkpoint_root(spark)
     customers, panel = raw_customers(spark, data_dir), raw_panel(spark, data_dir)
     analytic = cohort.churn_analytic_table(customers, panel).checkpoint()
     parts = [
@@ -98,6 +100,7 @@ def _numeric_screening(analytic: DataFrame) -> DataFrame:
 
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is the customer table sound, and how do segments differ: audit, clean, describe, test, correlate."""
+    checkpoint_root(spark)
     raw = raw_customers(spark, data_dir)
     cleaned = clean_customers(raw).checkpoint()
     parts = [
@@ -129,6 +132,7 @@ def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_look_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is in the raw customer file: preview, schema, numeric summary, category counts, age and income."""
+    checkpoint_root(spark)
     raw = raw_customers(spark, data_dir)
     numeric = raw.select(*[coerce_numeric(c).alias(c) for c in CUSTOMER_NUMERIC_COLUMNS], *[
         c for c in raw.columns if c not in CUSTOMER_NUMERIC_COLUMNS

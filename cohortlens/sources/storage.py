@@ -9,20 +9,27 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session, also registered for ``DataFrame.checkpoint``.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). A
+    single-machine ``local`` session without one gets a fresh temporary folder,
+    since there every task runs on the machine that holds it.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="cohortlens-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:") :]
     return root
