@@ -124,7 +124,7 @@ def customer_quality_report(raw: DataFrame) -> DataFrame:
 
 def cross_table_quality_report(raw_customers: DataFrame, raw_panel: DataFrame) -> DataFrame:
     """Eight counts across the customer extract and the label panel, one named row each."""
-    c_checks = {
+    customer_checks = {
         "clientes_duplicados_exactos": surplus_rows(raw_customers),
         "cliente_id_duplicado": F.count(F.lit(1)) - F.count_distinct(F.struct("cliente_id")),
         "sexo_fuera_catalogo": F.count_if(catalog_violation(F.col("sexo"), SEX_CATALOG)),
@@ -132,12 +132,12 @@ def cross_table_quality_report(raw_customers: DataFrame, raw_panel: DataFrame) -
         "antiguedad_negativa": F.count_if(coerce_numeric("antiguedad_meses") < 0),
         "zona_id_Z99": F.count_if(F.col("zona_id") == F.lit(ZONE_SENTINEL)),
     }
-    p_checks = {
+    panel_checks = {
         "churn_target_duplicado_cliente_fecha": surplus_rows(raw_panel, ["cliente_id", "fecha"]),
         "churn_fuera_catalogo": F.count_if(catalog_violation(coerce_numeric("churn"), LABEL_CATALOG)),
     }
-    c = named_counts(raw_customers.agg(*[v.alias(k) for k, v in c_checks.items()]), list(c_checks))
-    p = named_counts(raw_panel.agg(*[v.alias(k) for k, v in p_checks.items()]), list(p_checks))
+    c = named_counts(raw_customers.agg(*[v.alias(k) for k, v in customer_checks.items()]), list(customer_checks))
+    p = named_counts(raw_panel.agg(*[v.alias(k) for k, v in panel_checks.items()]), list(panel_checks))
     return c.unionByName(p)
 
 
