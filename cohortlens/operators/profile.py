@@ -27,11 +27,16 @@ def with_share(counts: DataFrame, n_column: str, share_column: str, by: Sequence
     return counts.withColumn(share_column, percent(F.col(n_column), F.sum(n_column).over(w)))
 
 
-def stack_values(df: DataFrame, columns: Sequence[str], value_type: str = "double", extra: Sequence[str] = ()) -> DataFrame:
-    """Stack columns into (``variable``, ``value``) rows, one scan for all columns."""
+def stack_values(
+    df: DataFrame, columns: Sequence[str], value_type: str = "double", extra: Sequence[str] = (), nan_safe: bool = False
+) -> DataFrame:
+    """Stack columns into (``variable``, ``value``) rows, one scan for all columns.
+
+    Doubles have NaN turned into NULL unless ``nan_safe`` says that was done already.
+    """
     def cast(c: str):
         col = F.col(c).cast(value_type)
-        return nan_to_null(col) if value_type == "double" else col
+        return nan_to_null(col) if value_type == "double" and not nan_safe else col
 
     stacked = df.select(
         *extra,
@@ -56,20 +61,21 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], approx_accuracy: int
     has count 0 and NULL elsewhere.
     """
     columns = list(columns)
-    moments = df.agg(
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    moments = values.agg(
         *[
             F.struct(
                 F.lit(c).alias("variable"),
-                F.count(nan_to_null(F.col(c).cast("double"))).alias("count"),
-                F.avg(nan_to_null(F.col(c).cast("double"))).alias("mean"),
-                F.stddev_samp(nan_to_null(F.col(c).cast("double"))).alias("std"),
-                F.min(nan_to_null(F.col(c).cast("double"))).alias("min"),
-                F.max(nan_to_null(F.col(c).cast("double"))).alias("max"),
+                F.count(c).alias("count"),
+                F.avg(c).alias("mean"),
+                F.stddev_samp(c).alias("std"),
+                F.min(c).alias("min"),
+                F.max(c).alias("max"),
             ).alias(f"__m{i}")
             for i, c in enumerate(columns)
         ]
     ).select(F.inline(F.array(*[F.col(f"__m{i}") for i in range(len(columns))])))
-    long = stack_values(df, columns).where(F.col("value").isNotNull())
+    long = stack_values(values, columns, "double", nan_safe=True).where(F.col("value").isNotNull())
     if approx_accuracy is None:
         quartiles = exact_quantiles(long, ["variable"], "value", QUARTILES, cut_keys=["variable"]).drop("n")
     else:

@@ -51,7 +51,7 @@ CHURN_BOXES = ("edad", "ingreso_estimado", "antiguedad_meses", "num_lineas")
 # Relative accuracy parameter of the approximate quantile sketches (rank error about 1/accuracy).
 APPROX_ACCURACY = 10000
 # Relative standard deviation of the approximate distinct counter.
-APPROX_RSD = 0.005
+APPROX_RSD = 0.007
 
 
 # -- cleaning and the analytic table ---------------------------------------------------------
