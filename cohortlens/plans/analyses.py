@@ -390,6 +390,63 @@ def numeric_box_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.box_stats(long, ["variable", "ever_churn"], "value").orderBy("variable", "ever_churn")
 
 
+# -- added churn questions ----------------------------------------------------------------------
+
+# Tenure bands in months (inclusive lower bound, label); the last band is open-ended.
+TENURE_BANDS = ((0, "00-06"), (7, "07-12"), (13, "13-24"), (25, "25-48"), (49, "49+"))
+
+
+def tenure_band(column: str = "antiguedad_meses") -> "F.Column":
+    """Tenure band label of a month count; NULL tenure gives a NULL band."""
+    expr = None
+    for lower, label in reversed(TENURE_BANDS):
+        cond = F.col(column) >= F.lit(float(lower))
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per tenure band: do newer customers leave more often?"""
+    table = analytic_table(spark, data_dir).withColumn("tenure_band", tenure_band())
+    return cohort.rate_by_group(table, ["tenure_band"]).orderBy("tenure_band")
+
+
+def support_reason_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support contacts per reason for each customer-level churn class.
+
+    Contacts of identified callers are matched to the customer's rolled-up
+    label; ``pct_of_class`` is the reason's share of that class's contacts and
+    ``contacts_per_customer`` divides by the class's customers in the rollup.
+    """
+    rollup = panel_rollup(spark, data_dir).where(F.col("ever_churn").isNotNull())
+    contacts = load_table(spark, data_dir, SUPPORT).where(F.col("cliente_id").isNotNull()).select("cliente_id", "motivo")
+    per_reason = (
+        contacts.join(rollup.select("cliente_id", "ever_churn"), "cliente_id", "inner")
+        .groupBy("ever_churn", "motivo")
+        .agg(F.count(F.lit(1)).alias("n_contacts"))
+    )
+    customers = rollup.groupBy("ever_churn").agg(F.count(F.lit(1)).alias("n_customers"))
+    shared = profile.with_share(per_reason, "n_contacts", "pct_of_class", by=["ever_churn"])
+    return (
+        shared.join(customers, "ever_churn", "inner")
+        .select(
+            "ever_churn",
+            "motivo",
+            "n_contacts",
+            "pct_of_class",
+            (F.col("n_contacts") / F.col("n_customers")).alias("contacts_per_customer"),
+        )
+        .orderBy("ever_churn", F.desc("n_contacts"), "motivo")
+    )
+
+
+def customer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-month modelling table: latest valid label per month and history features."""
+    from cohortlens.plans.modeling import modelling_table
+
+    return modelling_table(spark, data_dir)
+
+
 # -- enrichment --------------------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from cohortlens.plans import analyses, modeling, reports, streams
 
 
 # Public helpers of the plan modules that are not analyses of (spark, data_dir).
-_HELPERS = {"flatten", "churn_pipeline", "fit", "time_split", "modelling_table"}
+_HELPERS = {"flatten", "churn_pipeline", "fit", "time_split", "modelling_table", "tenure_band"}
 
 
 def _public_functions(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
