@@ -440,6 +440,50 @@ def support_reason_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Months before the first churn month compared with non-churners' billing.
+PRE_CHURN_MONTHS = 3
+
+
+def unpaid_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of billed months with an unpaid invoice just before churn, against non-churners.
+
+    A churner's window is the ``PRE_CHURN_MONTHS`` months before the first
+    month labelled 1 in the panel; a non-churner (largest label 0) contributes
+    all of its billed months. One row per group with customers, months,
+    unpaid months and the unpaid share.
+    """
+    panel = raw_panel(spark, data_dir).where(F.col("cliente_id").isNotNull())
+    labels = panel.select("cliente_id", parse_iso_date("fecha").alias("month"), coerce_numeric("churn").alias("label"))
+    per_customer = labels.groupBy("cliente_id").agg(
+        F.max("label").alias("ever_churn"),
+        F.min(F.when(F.col("label") == F.lit(1.0), F.col("month"))).alias("first_churn"),
+    )
+    months = enrichment.billing_customer_month(load_table(spark, data_dir, BILLING)).select(
+        "cliente_id", F.to_date(F.concat(F.col("periodo"), F.lit("-01"))).alias("month"), "any_unpaid"
+    )
+    joined = months.join(per_customer, "cliente_id", "inner")
+    group = (
+        F.when(
+            F.col("first_churn").isNotNull()
+            & (F.col("month") < F.col("first_churn"))
+            & (F.col("month") >= F.add_months(F.col("first_churn"), -PRE_CHURN_MONTHS)),
+            F.lit("churner_before_churn"),
+        ).when(F.col("ever_churn") == F.lit(0.0), F.lit("non_churner"))
+    )
+    return (
+        joined.withColumn("group", group)
+        .where(F.col("group").isNotNull())
+        .groupBy("group")
+        .agg(
+            F.count_distinct("cliente_id").alias("n_customers"),
+            F.count(F.lit(1)).alias("n_months"),
+            F.count_if(F.col("any_unpaid")).alias("n_unpaid_months"),
+        )
+        .withColumn("unpaid_share", F.col("n_unpaid_months") / F.col("n_months"))
+        .orderBy("group")
+    )
+
+
 def customer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-month modelling table: latest valid label per month and history features."""
     from cohortlens.plans.modeling import modelling_table
