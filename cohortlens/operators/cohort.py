@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import coerce_numeric, parse_iso_date, percent
@@ -86,7 +86,7 @@ def rate_by_group(df: DataFrame, groups: Sequence[str], target: str = TARGET) ->
     )
 
 
-def as_text(df: DataFrame, column: str) -> "F.Column":
+def as_text(column: str) -> Column:
     """A column as text; doubles are written like ``0.0`` so flags read as levels."""
     return F.col(column).cast("string")
 
@@ -96,7 +96,7 @@ def long_levels(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()
     stacked = df.select(
         *extra,
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("variable"), as_text(df, c).alias("level")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("variable"), as_text(c).alias("level")) for c in columns])
         ).alias("__v"),
     )
     return stacked.select(*extra, "__v.variable", "__v.level")

@@ -1,6 +1,5 @@
 """Edge cases of cleaning, counting and testing on small made-up rows."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import association, cohort, distribution, profile, quality, ranks
