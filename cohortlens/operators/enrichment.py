@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.calendar import utc_month
 from cohortlens.operators.quality import catalog_violation, named_counts
 
 # Payment states of an invoice, matched exactly in the quality report.
@@ -47,13 +48,10 @@ def billing_customer_month(billing: DataFrame) -> DataFrame:
 
 
 def support_customer_month(support: DataFrame) -> DataFrame:
-    """Support contacts per (customer, calendar month of the contact).
-
-    The month is taken in the session time zone, which should be UTC.
-    """
+    """Support contacts per (customer, UTC calendar month of the contact)."""
     return (
         support.where(F.col("cliente_id").isNotNull())
-        .withColumn("month", F.to_date(F.date_trunc("month", F.col("fecha_hora"))))
+        .withColumn("month", utc_month(F.col("fecha_hora")))
         .groupBy("cliente_id", "month")
         .agg(
             F.count(F.lit(1)).alias("n_contacts"),
