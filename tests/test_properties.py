@@ -106,3 +106,45 @@ def test_forced_buckets_give_the_same_tests_and_quantiles(spark):
     assert bucketed[1] == single[1]
     for (u1, p1), (u2, p2) in zip(single[0], bucketed[0]):
         assert u1 == u2 and p1 == pytest.approx(p2, abs=1e-12)
+
+
+def _brute_chi2(table):
+    rows = [sum(r) for r in table]
+    cols = [sum(c) for c in zip(*table)]
+    live_rows = [i for i, r in enumerate(rows) if r > 0]
+    live_cols = [j for j, c in enumerate(cols) if c > 0]
+    n = sum(rows)
+    r, k = len(live_rows), len(live_cols)
+    dof = (r - 1) * (k - 1)
+    if dof == 0:
+        return 0.0, dof
+    total = 0.0
+    for i in live_rows:
+        for j in live_cols:
+            e = rows[i] * cols[j] / n
+            d = abs(table[i][j] - e)
+            if dof == 1:
+                d = max(d - 0.5, 0.0)
+            total += d * d / e
+    return total, dof
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    table=st.integers(min_value=2, max_value=4).flatmap(
+        lambda r: st.integers(min_value=2, max_value=4).flatmap(
+            lambda k: st.lists(st.lists(st.integers(min_value=0, max_value=12), min_size=k, max_size=k), min_size=r, max_size=r)
+        )
+    )
+)
+def test_chi_square_matches_brute_force_over_all_cells(spark, table):
+    from cohortlens.operators import association
+
+    rows = [(f"r{i}", f"c{j}") for i, row in enumerate(table) for j, n in enumerate(row) for _ in range(n)]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "x string, y string")
+    got = association.chi_square_test(df, "x", "y").collect()[0]
+    expected, dof = _brute_chi2(table)
+    assert got["dof"] == dof
+    assert got["chi2"] == pytest.approx(expected, rel=1e-9, abs=1e-9)
