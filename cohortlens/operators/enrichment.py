@@ -18,6 +18,10 @@ PAYMENT_STATUS_CATALOG = ("pagado", "pendiente", "impagado")
 UNPAID_STATUS = "impagado"
 # Support contact reason that signals intent to cancel.
 CANCEL_REASON = "baja"
+# Allowed values of the support table's channel, reason and resolution columns, matched exactly.
+CHANNEL_CATALOG = ("telefono", "chat", "tienda", "app", "email")
+REASON_CATALOG = ("facturacion", "averia", "portabilidad", "cobertura", "baja", "consulta_plan", "otros")
+RESOLVED_CATALOG = ("si", "no")
 
 
 def billing_customer_month(billing: DataFrame) -> DataFrame:
@@ -132,3 +136,56 @@ def enriched_analytic_table(
             "zone_avg_latency",
         )
     )
+
+
+def support_quality_report(support: DataFrame, customers: DataFrame) -> DataFrame:
+    """Quality counts of the support contacts, one named row each."""
+    checks = {
+        "duplicate_contact_id": F.count(F.lit(1)) - F.count_distinct(F.col("interaccion_id")),
+        "null_customer": F.count_if(F.col("cliente_id").isNull()),
+        "channel_outside_catalog": F.count_if(catalog_violation(F.col("canal"), CHANNEL_CATALOG)),
+        "reason_outside_catalog": F.count_if(catalog_violation(F.col("motivo"), REASON_CATALOG)),
+        "resolution_outside_catalog": F.count_if(catalog_violation(F.col("resuelto"), RESOLVED_CATALOG)),
+        "missing_or_zero_duration": F.count_if(F.col("duracion_seg").isNull() | (F.col("duracion_seg") == 0)),
+        "blank_note": F.count_if(F.col("nota").isNull() | F.col("nota").rlike(r"^\s*$")),
+    }
+    per_table = named_counts(support.agg(*[v.alias(k) for k, v in checks.items()]), list(checks))
+    orphans = (
+        support.where(F.col("cliente_id").isNotNull())
+        .select("cliente_id")
+        .join(customers.select("cliente_id"), "cliente_id", "left_anti")
+        .agg(F.lit("orphan_customer").alias("check"), F.count(F.lit(1)).alias("n_cases"))
+    )
+    return per_table.unionByName(orphans)
+
+
+def network_quality_report(quality: DataFrame, zones: DataFrame) -> DataFrame:
+    """Quality counts of the zone-month network table, one named row each.
+
+    ``missing_zone_months`` compares the catalogue's zones over every month
+    between the first and last reported month with the pairs present.
+    """
+    month = F.to_date(F.concat(F.col("mes"), F.lit("-01")))
+    checks = {
+        "repeated_zone_month": F.count(F.lit(1)) - F.count_distinct(F.struct("zona_id", "mes")),
+        "null_latency": F.count_if(F.col("latencia_ms").isNull()),
+        "null_coverage": F.count_if(F.col("cobertura_pct").isNull()),
+        "coverage_above_100": F.count_if(F.col("cobertura_pct") > 100),
+        "null_complaints": F.count_if(F.col("quejas").isNull()),
+    }
+    per_table = named_counts(quality.agg(*[v.alias(k) for k, v in checks.items()]), list(checks))
+    unknown = (
+        quality.select("zona_id")
+        .join(zones.select("zona_id"), "zona_id", "left_anti")
+        .agg(F.lit("unknown_zone").alias("check"), F.count(F.lit(1)).alias("n_cases"))
+    )
+    span = quality.agg(F.struct(F.min(month).alias("lo"), F.max(month).alias("hi"))).scalar()
+    calendar = zones.select(
+        "zona_id",
+        F.explode(F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 1 MONTH"))).alias("__m"),
+    ).where(span.getField("lo").isNotNull())
+    present = quality.select("zona_id", month.alias("__m")).distinct()
+    missing = calendar.join(present, ["zona_id", "__m"], "left_anti").agg(
+        F.lit("missing_zone_months").alias("check"), F.count(F.lit(1)).alias("n_cases")
+    )
+    return per_table.unionByName(unknown).unionByName(missing)

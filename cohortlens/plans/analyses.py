@@ -514,6 +514,16 @@ def billing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.billing_quality_report(load_table(spark, data_dir, BILLING), raw_customers(spark, data_dir))
 
 
+def support_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of the support contacts."""
+    return enrichment.support_quality_report(load_table(spark, data_dir, SUPPORT), raw_customers(spark, data_dir))
+
+
+def network_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of the zone-month network table."""
+    return enrichment.network_quality_report(load_table(spark, data_dir, NETWORK), load_table(spark, data_dir, ZONES))
+
+
 def enriched_analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic table widened with billing, support and zone network history."""
     return enrichment.enriched_analytic_table(
