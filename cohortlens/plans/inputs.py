@@ -27,12 +27,15 @@ def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned customer table (see ``operators.cleaning.clean_customers``)."""
     return clean_customers(raw_customers(spark, data_dir))
 
 
 def panel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label panel rolled up to one row per customer key."""
     return rollup_panel(raw_panel(spark, data_dir))
 
 
 def analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers left-joined to their rolled-up churn label."""
     return churn_analytic_table(raw_customers(spark, data_dir), raw_panel(spark, data_dir))
