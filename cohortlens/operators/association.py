@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import round_half_even
 from cohortlens.functions.pvalues import chi2_upper_tail
 from cohortlens.operators.cohort import long_levels
+from cohortlens.operators.scalar import with_scalar_columns
 
 
 def crosstab_cells(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -61,10 +62,15 @@ def chi_square_from_cells(cells: DataFrame, keys: Sequence[str], x: str, y: str,
     Expected counts are row total * column total / n; dof = (r - 1)(k - 1); with
     dof = 1 Yates' correction uses d = max(|O - E| - 0.5, 0); dof = 0 gives
     chi2 = 0 and p = 1. Cramer's V = sqrt((chi2 / n) / max(min(r - 1, k - 1), 1)).
+
+    With no keys the whole table is one test and the result is exactly one row
+    (NULL statistics and n when there are no cells); per-test totals are then
+    attached as scalar subqueries instead of joined on a key.
     """
     keys = list(keys)
-    if not keys:
-        raise ValueError("chi_square_from_cells needs at least one key column")
+
+    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, keys, "inner") if keys else with_scalar_columns(left, right)
     rows = cells.groupBy(*keys, x).agg(F.sum(n).alias("__rt"))
     cols = cells.groupBy(*keys, y).agg(F.sum(n).alias("__ct"))
     row_stats = rows.groupBy(*keys).agg(
@@ -74,7 +80,7 @@ def chi_square_from_cells(cells: DataFrame, keys: Sequence[str], x: str, y: str,
     col_stats = cols.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__k"), F.min("__ct").alias("__cmin"), F.max("__ct").alias("__cmax"),
     )
-    stats = row_stats.join(col_stats, keys, "inner")
+    stats = attach(row_stats, col_stats)
     total = F.col("__n").cast("double")
     dof = (F.col("__r") - 1) * (F.col("__k") - 1)
     yates = dof == 1
@@ -84,7 +90,7 @@ def chi_square_from_cells(cells: DataFrame, keys: Sequence[str], x: str, y: str,
         return F.when(yates, F.greatest(diff - F.lit(0.5), F.lit(0.0))).otherwise(diff)
 
     expected = F.col("__rt").cast("double") * F.col("__ct").cast("double") / total
-    observed = cells.join(rows, [*keys, x]).join(cols, [*keys, y]).join(stats, keys).select(
+    observed = attach(cells.join(rows, [*keys, x]).join(cols, [*keys, y]), stats).select(
         *keys,
         F.col(n).cast("double").alias("__o"),
         expected.alias("__e"),
@@ -101,7 +107,7 @@ def chi_square_from_cells(cells: DataFrame, keys: Sequence[str], x: str, y: str,
             F.when(F.col("__yates"), F.pow(F.greatest(F.col("__e") - 0.5, F.lit(0.0)), 2) / F.col("__e")).otherwise(F.lit(0.0))
         ).alias("__obs_zero"),
     )
-    s = stats.join(obs_sums, keys, "inner")
+    s = attach(obs_sums, stats)
     full = F.col("__cells") == F.col("__r") * F.col("__k")
 
     def yates_zero(r, c):
@@ -143,14 +149,10 @@ def chi_square_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
     An empty input still gives a row: n = 0 with NULL statistic, p-value and V.
     """
-    cells = crosstab_cells(df, x, y).withColumn("__key", F.lit(1))
-    result = chi_square_from_cells(cells, ["__key"], x, y)
-    one = df.sparkSession.range(1).select(F.lit(1).alias("__key"))
-    return one.join(result, "__key", "left").select(
-        "chi2",
-        "dof",
-        "pvalue",
-        "cramers_v",
+    result = chi_square_from_cells(crosstab_cells(df, x, y), [], x, y)
+    tested = F.coalesce(F.col("n"), F.lit(0)) > 0
+    return result.select(
+        *[F.when(tested, F.col(c)).alias(c) for c in ("chi2", "dof", "pvalue", "cramers_v")],
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import nan_to_null
 from cohortlens.operators.ranks import exact_quantiles
+from cohortlens.operators.scalar import with_scalar_columns
 
 
 def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
@@ -116,9 +117,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, factor: float = 1.
     counts per distinct value, so a column with few distinct values is cheap.
     """
     keys = list(keys)
-    if not keys:
+    whole = not keys
+    if whole:
         df = df.withColumn("__all", F.lit(1))
-        return box_stats(df, ["__all"], value, factor).drop("__all")
+        keys = ["__all"]
     x = nan_to_null(F.col(value).cast("double"))
     values = df.select(*keys, x.alias("__x")).where(F.col("__x").isNotNull())
     q = exact_quantiles(values, keys, "__x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
@@ -128,7 +130,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, factor: float = 1.
         (F.col("q3") + F.lit(factor) * (F.col("q3") - F.col("q1"))).alias("__uf"),
     )
     distinct = values.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__t"))
-    joined = distinct.join(fenced, keys, "inner")
+    if whole:
+        joined = with_scalar_columns(distinct, fenced.drop(*keys))
+    else:
+        joined = distinct.join(fenced, keys, "inner")
     agg = joined.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
@@ -137,7 +142,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, factor: float = 1.
         F.sum(F.when((F.col("__x") < F.col("__lf")) | (F.col("__x") > F.col("__uf")), F.col("__t")).otherwise(0)).alias("n_outliers"),
     )
     return agg.select(
-        *keys,
+        *([] if whole else keys),
         F.col("n").cast("bigint").alias("n"),
         "q1",
         "median",

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.pvalues import chi2_upper_tail, normal_two_sided
+from cohortlens.operators.scalar import with_scalar_columns
 
 
 # Target bytes of distinct-value counts per bucket; the bucket count grows with the input.
@@ -251,14 +252,13 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, levels: Sequence[str])
         F.lit(1).alias("__k"), group, value
     )
     per_group, per_key = rank_sums(kept, ["__k"], group, value)
+    totals = per_key.select("n", "tie_term")
     n = F.col("n").cast("double")
-    spread = per_group.join(per_key, "__k").groupBy("__k").agg(
+    spread = with_scalar_columns(per_group.drop("__k"), totals).agg(
         F.count(F.lit(1)).alias("__groups"),
         F.sum(F.col("n_g") * F.pow(F.col("r_g") / F.col("n_g") - (n + F.lit(1.0)) / F.lit(2.0), 2)).alias("__ss"),
     )
-    stats = per_key.join(spread, "__k", "inner")
-    one = df.sparkSession.range(1).select(F.lit(1).alias("__k"))
-    joined = one.join(stats, "__k", "left")
+    joined = with_scalar_columns(spread, totals)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
     denom = F.lit(1.0) - F.col("tie_term") / (F.pow(n, 3) - n)
     valid = (F.col("__groups") == F.lit(len(levels))) & (denom > F.lit(1e-15)) & (n > 1)

@@ -36,3 +36,14 @@ def test_no_python_evaluation_in_core_analyses(spark, sf001):
 def test_flagship_filters_reach_the_scan(spark, sf001):
     plan = _plan(analyses.churn_rate_by_plan(spark, sf001))
     assert "PushedFilters: [IsNotNull(cliente_id)]" in plan
+
+
+def test_whole_table_tests_attach_totals_without_cross_joins(spark, sf001):
+    for fn in (
+        analyses.discount_plan_association,
+        analyses.sex_discount_association,
+        analyses.income_by_plan_kruskal,
+        analyses.income_box_stats,
+    ):
+        plan = _plan(fn(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
