@@ -65,8 +65,17 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     is blanked. Sentinel zones and repeated customer keys stay, since they are
     findings for the quality report rather than errors to hide.
     """
-    deduped = drop_exact_duplicates(raw)
-    return deduped.withColumns(
+    return clean_values(drop_exact_duplicates(raw))
+
+
+def clean_values(raw: DataFrame) -> DataFrame:
+    """The value cleaning of ``clean_customers`` without removing duplicate rows.
+
+    For consumers that reduce customers to one row per key anyway: identical
+    raw rows clean to identical rows, so a per-key minimum is the same with or
+    without them, and the whole-row deduplication shuffle can be skipped.
+    """
+    return raw.withColumns(
         {
             **{c: coerce_numeric(c) for c in CUSTOMER_NUMERIC_COLUMNS},
             "sexo": F.when(F.col("sexo").isin(list(SEX_CATALOG)), F.col("sexo")),
