@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import coerce_numeric, parse_iso_date
-from cohortlens.operators import association, cohort, distribution, enrichment, profile, quality, ranks
+from cohortlens.functions.numeric import coerce_numeric, parse_iso_date, percent
+from cohortlens.operators import association, cohort, distribution, enrichment, features, profile, quality, ranks
 from cohortlens.operators.cleaning import (
     MARITAL_CATALOG,
     PLAN_CATALOG,
@@ -411,6 +411,22 @@ def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.rate_by_group(table, ["tenure_band"]).orderBy("tenure_band")
 
 
+def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per panel month, to show seasonality and trend.
+
+    A customer counts once per month with the label of the latest load (see
+    ``features.labelled_customer_months``); only labels 0 and 1 are kept.
+    ``churn_rate`` is ``100 * n_churn / n_customers``.
+    """
+    months = features.labelled_customer_months(raw_panel(spark, data_dir))
+    return (
+        months.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("n_customers"), F.sum("label").cast("bigint").alias("n_churn"))
+        .withColumn("churn_rate", percent("n_churn", "n_customers"))
+        .orderBy("month")
+    )
+
+
 def support_reason_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support contacts per reason for each customer-level churn class.
 
