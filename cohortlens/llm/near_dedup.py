@@ -32,6 +32,7 @@ _BAND = T.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 SKETCH = "id long, row_hash long, n_shingles long, class long, bands array<long>"
 GROUP_SETS = 4096  # classes compared in one place; larger groups are split and their parts compared in pairs
+SMALL_SETS = 512  # classes of small groups that share a task
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -137,7 +138,7 @@ def confirmed_links(docs: DataFrame, sketch: DataFrame, groups: DataFrame, words
     tasks = groups.join(parts, "candidates").select("candidates", "class", "parts", own.alias("own"), other)
     # Small groups share tasks; of a large one each pair of parts has its own.
     small = F.col("parts") == 1
-    bundles = groups.count() // GROUP_SETS + 1
+    bundles = groups.count() // SMALL_SETS + 1
     tasks = tasks.where("parts = 1 or own <> other").select(
         "candidates", "class",
         F.when(small, F.xxhash64("candidates") % bundles).otherwise(F.col("candidates")).alias("task"),
