@@ -155,10 +155,10 @@ def as_points(vectors: DataFrame) -> DataFrame:
     return vectors.select("node", "vector").mapInArrow(scale, "node long, point binary")
 
 
-def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, keep: int, groups: int) -> DataFrame:
+def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, entries: list[int], keep: int, groups: int) -> DataFrame:
     """``query``, ``found``: the nodes nearest to each query node that a greedy search of the graph meets.
 
-    Goes on from the nearest ``PATHS`` nodes of each query that haven't been left
+    A search starts from the query's own list and from ``entries``. It goes on from the nearest ``PATHS`` nodes of each query that haven't been left
     yet, until there are none for nearly all queries.
     """
 
@@ -172,7 +172,7 @@ def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, keep: int, gro
 
     near = Window.partitionBy("query").orderBy(F.desc("score"), "found")
     known = None
-    steps = queries.join(graph, "node").select(F.col("node").alias("query"), F.explode(F.concat(F.array("node"), "links")).alias("found"))
+    steps = queries.join(graph, "node").select(F.col("node").alias("query"), F.explode(F.concat("links", F.array(*map(F.lit, entries)))).alias("found"))
     while True:
         own = steps.select("query").distinct().select("query", F.col("query").alias("found"))
         rows = steps.union(own).distinct().join(points.withColumnRenamed("node", "found"), "found")
@@ -203,7 +203,10 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, id_column: str =
     graph = neighbour_graph(points)
     asked = table.where(is_query).select(F.col(f"`{id_column}`").cast("long").alias("query_id"), F.transform(F.col(f"`{vector_column}`"), lambda x: x.cast("double") + F.lit(0.0)).alias("vector"))
     asked = stored(asked.distinct().join(vectors, "vector").select("query_id", "node"), "queries")
-    found = walk(asked.select("node").distinct(), graph, points, k + 10, points.count() // FIRST + 1)
+    # The longest vectors have large products with many queries, so every search tries a fixed number of them.
+    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    entries = [r[0] for r in vectors.orderBy(F.desc(length), "node").select("node").limit(2 * PATHS).collect()]
+    found = walk(asked.select("node").distinct(), graph, points, entries, k + 10, points.count() // FIRST + 1)
     pairs = found.join(vectors.select(F.col("node").alias("query"), F.col("vector").alias("q")), "query").join(vectors.select(F.col("node").alias("found"), "vector", "ids"), "found")
     scored = pairs.select("query", "ids", F.aggregate(F.zip_with("q", "vector", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x).alias("score"))
     near = scored.select("query", "score", F.explode("ids").alias("vec_id")).withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")))

@@ -34,25 +34,30 @@ KNOWN_WORDS = 1 << 20
 class WordTokens:
     """Token ids of texts by a tokenizer whose tokens never span ASCII white space.
 
-    Such a tokenizer treats words one by one, so each is encoded once and looked
-    up from then on. Texts with special tokens in them are encoded whole.
+    Such a tokenizer treats words one by one, so each is split into parts once,
+    each part is encoded once, and both are looked up from then on. Texts with
+    special tokens in them are encoded whole.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.normalize, self.split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+        return ids
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """For each text its ids as unsigned little-endian 32-bit numbers."""
         words = [t.split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for ws in words for w in ws}.difference(self.known))
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, "<u4").tobytes()
+            self.parts.clear()
+        for w in {w for ws in words for w in ws}.difference(self.known):
+            self.known[w] = b"".join([self.parts.get(p) or self._part(p) for p, _ in self.split(self.normalize(w.decode()))])
         for text, ws in zip(texts, words):
             if any(s in text for s in self.special):
                 yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
