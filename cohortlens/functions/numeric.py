@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal literal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A plain integer literal: optional sign and digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,11 +25,12 @@ def coerce_numeric(c: Column | str) -> Column:
     Spark's own cast also accepts ``NaN``, ``Infinity``, ``12d`` and hex floats, and
     raises on junk in ANSI mode. The pattern guard makes coercion total and
     predictable: ``'48.0'`` gives 48.0, while ``'1234,56'``, ``'n/a'`` and ``'NaN'``
-    give NULL. Numeric input passes through with NaN turned into NULL.
+    give NULL, as does a number too large for a double. Numeric input passes through with NaN turned into NULL.
     """
     c = _col(c)
     as_text = c.cast("string")
-    return F.when(as_text.rlike(DECIMAL_LITERAL), as_text.cast("double"))
+    number = F.when(as_text.rlike(DECIMAL_LITERAL), as_text.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -19,14 +19,14 @@ _GAMMA_CLASS = "org.apache.commons.math3.special.Gamma"
 
 
 def regularized_gamma_q(a: Column, x: Column) -> Column:
-    """Q(a, x) via Commons Math; 1 for x <= 0, NULL when a <= 0 or an input is NULL."""
+    """Q(a, x) via Commons Math; 1 for x <= 0, NULL when a <= 0, an input is NULL or there is no value."""
     call = F.try_reflect(
         F.lit(_GAMMA_CLASS), F.lit("regularizedGammaQ"), a.cast("double"), x.cast("double")
     ).cast("double")
     return (
         F.when(a.isNull() | x.isNull() | (a <= 0), F.lit(None).cast("double"))
         .when(x <= 0, F.lit(1.0))
-        .otherwise(F.least(F.greatest(call, F.lit(0.0)), F.lit(1.0)))
+        .when(call.isNotNull(), F.least(F.greatest(call, F.lit(0.0)), F.lit(1.0)))
     )
 
 

@@ -158,13 +158,17 @@ def chi_square_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def categorical_screening(df: DataFrame, columns: Sequence[str], target: str = "ever_churn") -> DataFrame:
-    """Chi-square and Cramer's V of each column (as text levels) against the target, lowest p first."""
+    """Chi-square and Cramer's V of each column (as text levels) against the target, lowest p first.
+
+    A column without usable rows has a row of NULLs.
+    """
     long = long_levels(df, columns, extra=[target]).where(
         F.col("level").isNotNull() & F.col(target).isNotNull()
     )
     cells = long.groupBy("variable", "level", target).agg(F.count(F.lit(1)).alias("n"))
     result = chi_square_from_cells(cells, ["variable"], "level", target)
-    return result.select("variable", "chi2", "pvalue", "cramers_v").orderBy(
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "variable string")
+    return listed.join(result, "variable", "left").select("variable", "chi2", "pvalue", "cramers_v").orderBy(
         F.asc_nulls_last("pvalue"), "variable"
     )
 

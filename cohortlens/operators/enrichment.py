@@ -75,7 +75,7 @@ def network_zone_month(quality: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone_month = quality.groupBy("zona_id", "mes").agg(
         F.avg("latencia_ms").alias("latency"),
         F.max("caidas").alias("outages"),
-        F.avg(F.least(F.col("cobertura_pct"), F.lit(100.0))).alias("coverage"),
+        F.avg(F.when(F.col("cobertura_pct") > 100, 100.0).otherwise(F.col("cobertura_pct"))).alias("coverage"),
         F.max("quejas").alias("complaints"),
     )
     return per_zone_month.join(zones.select("zona_id", "region", "tipo_zona"), "zona_id", "left").select(

@@ -415,10 +415,10 @@ def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per panel month, to show seasonality and trend.
 
     A customer counts once per month with the label of the latest load (see
-    ``features.labelled_customer_months``); only labels 0 and 1 are kept.
+    ``features.customer_months``); only labels 0 and 1 are kept.
     ``churn_rate`` is ``100 * n_churn / n_customers``.
     """
-    months = features.labelled_customer_months(raw_panel(spark, data_dir))
+    months = features.customer_months(raw_panel(spark, data_dir)).where(F.col("label").isNotNull())
     return (
         months.groupBy("month")
         .agg(F.count(F.lit(1)).alias("n_customers"), F.sum("label").cast("bigint").alias("n_churn"))

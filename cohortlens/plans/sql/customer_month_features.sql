@@ -1,5 +1,6 @@
 -- Customer-month modelling table: each labelled customer-month (latest load's valid label, ties to the higher label)
 -- with the customer's static attributes and billing, support and zone network figures of the one to three months before.
+-- Tenure is counted back from the last panel month; history is NULL before its source begins.
 WITH cust AS (
 {{clean_customers}}
 ),
@@ -56,16 +57,21 @@ nm AS (
 )
 SELECT m.cliente_id, m.month, m.mi, m.label,
        c.tipo_plan, c.tipo_zona, c.tipo_dispositivo, c.sexo, c.estado_civil, c.region,
-       c.edad, c.num_lineas, c.ingreso_estimado, c.antiguedad_meses, c.descuento_activo, c.poblacion_zona,
+       c.edad, c.num_lineas, c.ingreso_estimado,
+       CASE WHEN c.antiguedad_meses - (s.extract_mi - m.mi) >= 0 THEN c.antiguedad_meses - (s.extract_mi - m.mi) END AS antiguedad_meses, c.descuento_activo, c.poblacion_zona,
        bh.prev_amount, bh.prev_unpaid,
-       coalesce(bh.unpaid_months_3m, 0.0) AS unpaid_months_3m,
-       coalesce(bh.amount_3m, 0.0) AS amount_3m,
-       coalesce(sh.contacts_3m, 0.0) AS contacts_3m,
-       coalesce(sh.cancel_intent_3m, 0.0) AS cancel_intent_3m,
-       coalesce(sh.unresolved_3m, 0.0) AS unresolved_3m,
+       CASE WHEN m.mi > s.billing_mi THEN coalesce(bh.unpaid_months_3m, 0.0) END AS unpaid_months_3m,
+       CASE WHEN m.mi > s.billing_mi THEN coalesce(bh.amount_3m, 0.0) END AS amount_3m,
+       CASE WHEN m.mi > s.support_mi THEN coalesce(sh.contacts_3m, 0.0) END AS contacts_3m,
+       CASE WHEN m.mi > s.support_mi THEN coalesce(sh.cancel_intent_3m, 0.0) END AS cancel_intent_3m,
+       CASE WHEN m.mi > s.support_mi THEN coalesce(sh.unresolved_3m, 0.0) END AS unresolved_3m,
        nm.latency AS prev_latency,
-       CAST(nm.outages AS DOUBLE) AS prev_outages
+       CAST(nm.outages AS DOUBLE) AS prev_outages,
+       coalesce(CAST(m.mi > s.billing_mi AS DOUBLE), 0.0) AS billing_known,
+       coalesce(CAST(m.mi > s.support_mi AS DOUBLE), 0.0) AS support_known
 FROM months m
+CROSS JOIN (SELECT (SELECT max(year(month) * 12 + month(month) - 1) FROM typed) AS extract_mi,
+                   (SELECT min(smi) FROM bm) AS billing_mi, (SELECT min(smi) FROM sm) AS support_mi) s
 LEFT JOIN one_cust c ON c.cliente_id = m.cliente_id
 LEFT JOIN bh ON bh.cliente_id = m.cliente_id AND bh.mi = m.mi
 LEFT JOIN sh ON sh.cliente_id = m.cliente_id AND sh.mi = m.mi
