@@ -197,6 +197,7 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     belong to no valid record), ``record_id``, ``uri``, ``refers_to``,
     ``payload_bytes`` and ``payload_digest`` (of the full payload, also for
     revisits) and ``payload``, which is NULL for revisits and without ``payloads``.
+    A path named twice is read twice.
     """
     schema = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t]) for n, t in (c.split() for c in RECORDS.split(", "))])
 
@@ -214,7 +215,7 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = paths.where("path is not null").distinct()
+    files = paths.where("path is not null")
     return files.repartition(max(1, files.count()), "path").mapInArrow(read, RECORDS)
 
 
