@@ -1,14 +1,15 @@
 """Finding the places of a corpus where long repeats can start.
 
 A repeat contains the same grams at the same offsets wherever it occurs. Each
-frame, a fixed number of units (bytes or words) no longer than a repeat, picks
-its smallest gram by fingerprint (winnowing). Equal frames pick equal grams, and
-only a small share of all positions is ever picked. A frame whose pick occurs
-once in the corpus can't repeat, nor can anything that contains the frame; what
-remains is looked at in full.
-
-Inside each slice of texts equal keys are gathered before they are shuffled, so
-a passage that a third of all documents share costs one row per slice.
+window, as many units (bytes or words) as a repeat must have, picks its smallest
+gram by fingerprint (winnowing), so equal windows pick equal grams. Windows in a
+row with the same pick form a block, which is looked up as one: where a whole
+block occurs again, so do all its windows. Only where one gram has different
+blocks, at the edges of repeats, one copy of each block is looked at window by
+window.
+
+Inside each slice of texts equal blocks are gathered before they are shuffled, so
+a passage that a third of all documents share costs few rows per slice.
 """
 
 from __future__ import annotations
@@ -24,15 +25,14 @@ from pyspark.sql import functions as F
 from cohortlens.llm import text as T
 from cohortlens.llm.frames import same_row
 
-WHOLE = -1  # position of a row that stands for a whole text
+# What one slice of texts knows of a block or window by itself.
+OPEN, AGAIN, LATER = 0, 1, 2  # nothing; it repeats; the same, and another one comes first
 
-# What one slice of texts knows of a place by itself.
-OPEN, AGAIN, LATER = 0, 1, 2  # nothing; its key repeats; the same, and under a smaller id
+BLOCKS = "key long, block long, id long, row_hash long, pos int, size int, state byte"
+WINDOWS = "key long, id long, row_hash long, pos int, state byte"
 
-PLACES = "key long, id long, row_hash long, pos int, state byte"
-
-# (data, row bounds) -> (gram fingerprints, number of positions before each row)
-Grams = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# (data, row bounds) -> (running sums of the units' codes, number of units before each row)
+Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def picked(grams: np.ndarray, at: np.ndarray, frame: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,115 +61,109 @@ def picked(grams: np.ndarray, at: np.ndarray, frame: int, gram: int) -> tuple[np
     return starts, (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def gathered(key: np.ndarray, ids: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Let one place per key of a slice, one with the smallest id, ask the other slices for all.
+def gathered(same: np.ndarray, order: np.ndarray, key: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let only the first of what is equal in a slice ask the other slices.
 
-    Returns the keys to shuffle by and the states. Places that need no answer
+    Returns the keys to shuffle by and the states. Those that need no answer
     from elsewhere get keys of their own, which spreads them evenly.
     """
     state = np.zeros(len(key), np.int8)
     out = key.copy()
     if len(key):
-        by = np.lexsort((ids, key))
-        k, i = key[by], ids[by]
-        new = np.r_[True, k[1:] != k[:-1]]
+        by = np.lexsort((order, same))
+        s, o = same[by], order[by]
+        new = np.r_[True, s[1:] != s[:-1]]
         group = np.cumsum(new) - 1
         first = np.flatnonzero(new)
-        size = np.diff(np.r_[first, len(k)])
-        state[by] = np.where(i > i[first][group], LATER, np.where(size[group] > 1, AGAIN, OPEN))
+        size = np.diff(np.r_[first, len(s)])
+        state[by] = np.where(o > o[first][group], LATER, np.where(size[group] > 1, AGAIN, OPEN))
         rest = by[state[by] == LATER]
         out[rest] = T.mix(key[rest] + T.mix(salt[rest].astype(np.uint64) + np.arange(len(rest), dtype=np.uint64)))
     return out, state
 
 
-def place_batch(key, part: pa.RecordBatch, row, pos, state) -> pa.RecordBatch:
-    row = pa.array(row)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), part["id"].take(row), part["row_hash"].take(row), pa.array(pos.astype(np.int32)), pa.array(state)],
-        names=["key", "id", "row_hash", "pos", "state"],
-    )
+def row_batch(part: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Arrays with one entry per place, and the id and hash of the row that each lies in."""
+    take = pa.array(row)
+    columns = {c: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for c, v in columns.items()}
+    return pa.RecordBatch.from_pydict({"id": part["id"].take(take), "row_hash": part["row_hash"].take(take), **columns})
 
 
-def repeated_places(docs: DataFrame, grams: Grams, window: int, frame: int, gram: int) -> DataFrame:
-    """For each text, which of its picked grams occur elsewhere, and whether the whole text does.
+def repeated_blocks(docs: DataFrame, units: Units, window: int, gram: int, keep_first: bool) -> DataFrame:
+    """For each text, the blocks that occur elsewhere and those whose windows must be compared.
 
-    Returns ``id``, ``row_hash``, ``places`` (positions), ``copied`` (the whole
-    text occurs again) and ``copy`` (the same, under a smaller id).
+    With ``keep_first`` a block counts as repeated only where a smaller id has
+    it too. Returns ``id``, ``row_hash`` and ``blocks``; each entry holds the
+    first window (from bit 32), the number of windows (from bit 2), whether the
+    block is repeated (bit 1) and whether to compare its windows (bit 0).
     """
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, "text"):
-                data, bounds = T.text_bytes(part["text"])
-                ids, salt = np.asarray(part["id"]), np.asarray(part["row_hash"])
-                h, at = grams(data, bounds)
-                _, pick = picked(h, at, frame, gram)
-                pos = pick[np.diff(pick, prepend=-1) != 0]
-                row = np.searchsorted(at, pos, side="right") - 1
-                key, state = gathered(h[pos], ids[row], salt[row])
-                yield place_batch(key, part, row, pos - at[row], state)
-                long = np.flatnonzero(np.diff(at) >= window)
-                whole = T.fingerprints(T.byte_prefix_sums(data), bounds[long], bounds[long + 1]) + np.uint64(1)
-                key, state = gathered(whole, ids[long], salt[long])
-                yield place_batch(key, part, long, np.full(len(long), WHOLE), state)
-
-    found = docs.select("id", "text", "row_hash").mapInArrow(places, PLACES)
-    same = Window.partitionBy("key")
-    again = (F.col("state") >= AGAIN) | (F.count("*").over(same) > 1)
-    later = (F.col("state") == LATER) | (F.min("id").over(same) < F.col("id"))
-    whole = F.col("pos") == WHOLE
-    return (
-        found.select("id", "row_hash", "pos", again.alias("again"), later.alias("later"))
-        .where("again")
-        .groupBy("id", "row_hash")
-        .agg(
-            F.collect_list(F.when(~whole, F.col("pos"))).alias("places"),
-            F.max(whole).alias("copied"),
-            F.max(whole & F.col("later")).alias("copy"),
-        )
-    )
-
-
-def with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Texts that may hold a repeat; of equal whole texts only those with the smallest id."""
-    places = places.where(~F.col("copy"))
-    return docs.join(places, same_row(docs, places)).select(docs["id"], docs["row_hash"], "text", "places")
-
-
-def candidate_windows(grams: np.ndarray, at: np.ndarray, places: pa.Array, window: int, frame: int, gram: int) -> np.ndarray:
-    """Starts of the windows of a slice in which the pick of every frame occurs elsewhere too."""
-    start, pick = picked(grams, at, frame, gram)
-    if not len(start):
-        return start
-    lengths = np.asarray(pc.list_value_length(places)).astype(np.int64)
-    repeated = np.zeros(len(grams), bool)
-    repeated[np.asarray(places.flatten()).astype(np.int64) + np.repeat(at[:-1], lengths)] = True
-    good = np.zeros(start[-1] + window - frame + 2, np.int64)
-    good[start + 1] = repeated[pick]
-    before = np.cumsum(good)
-    return start[before[start + window - frame + 1] - before[start] == window - frame + 1]
-
-
-def marked(windows: DataFrame, places: DataFrame, whole: str) -> DataFrame:
-    """All repeated window starts of a text as one array ``marks``; ``WHOLE`` marks texts by the flag ``whole``."""
-    rows = windows.select("id", "row_hash", "pos").union(places.where(whole).select("id", "row_hash", F.lit(WHOLE).alias("pos")))
-    return rows.groupBy("id", "row_hash").agg(F.collect_list("pos").alias("marks"))
-
-
-def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    return docs.join(marks, same_row(docs, marks), "left").select(docs["id"], docs["text"], docs["rest"], "marks")
-
-
-def covered(marks: pa.Array, at: np.ndarray, window: int) -> np.ndarray:
-    """For every position of a slice, whether a marked window covers it."""
-    lengths = np.asarray(pc.list_value_length(marks).fill_null(0)).astype(np.int64)
-    pos = np.asarray(marks.flatten()).astype(np.int64)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    whole = pos == WHOLE
+                sums, at = units(*T.text_bytes(part["text"]))
+                grams = T.fixed_length_fingerprints(sums, gram)
+                start, pick = picked(grams, at, window, gram)
+                new = np.flatnonzero(np.diff(pick, prepend=-1))
+                size, start = np.diff(np.r_[new, len(start)]), start[new]
+                block = T.fingerprints(sums, start, start + size - 1 + window)
+                row = np.searchsorted(at, start, side="right") - 1
+                order = np.asarray(part["id"])[row] if keep_first else np.arange(len(row))
+                key, state = gathered(block, order, grams[pick[new]], np.asarray(part["row_hash"])[row])
+                found = row_batch(part, row, key=key, block=block, pos=(start - at[row]).astype(np.int32), size=size.astype(np.int32), state=state)
+                yield found.select(["key", "block", "id", "row_hash", "pos", "size", "state"])
+
+    found = docs.select("id", "text", "row_hash").mapInArrow(find, BLOCKS).repartition("key").sortWithinPartitions("key", "block")
+    equal, near = Window.partitionBy("key", "block"), Window.partitionBy("key")
+    order = F.col("id") if keep_first else F.xxhash64("id", "row_hash", "pos")
+    later = (F.col("state") == LATER) | (F.min(order).over(equal) < order)
+    again = later if keep_first else (F.col("state") >= AGAIN) | (F.count("*").over(equal) > 1)
+    compare = ~later & (F.min("block").over(near) < F.max("block").over(near))
+    flags = again.cast("long") * 2 + compare.cast("long")
+    entry = F.shiftleft(F.col("pos").cast("long"), 32) + F.col("size") * 4 + F.col("flags")
+    return found.withColumn("flags", flags).where("flags > 0").groupBy("id", "row_hash").agg(F.collect_list(entry).alias("blocks"))
+
+
+def with_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Texts with windows to compare.
+
+    All columns stay, so that Spark shuffles the texts once for this join and
+    the one in ``with_marks``.
+    """
+    blocks = blocks.where(F.exists("blocks", lambda b: b % 2 == 1))
+    return docs.join(blocks, same_row(docs, blocks)).select(*(docs[c] for c in docs.columns), "blocks")
+
+
+def _entries(blocks: pa.Array, at: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of the blocks of a slice with a flag set."""
+    lengths = np.asarray(pc.list_value_length(blocks).fill_null(0)).astype(np.int64)
+    entry, first = np.asarray(blocks.flatten()).astype(np.int64), np.repeat(at[:-1], lengths)
+    some = entry & flag > 0
+    return first[some] + (entry[some] >> 32), (entry[some] & 0xFFFFFFFF) >> 2
+
+
+def windows_to_compare(blocks: pa.Array, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and row of each window of a slice that must be compared by itself."""
+    first, size = _entries(blocks, at, 1)
+    start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return start, np.searchsorted(at, start, side="right") - 1
+
+
+def with_marks(docs: DataFrame, blocks: DataFrame, windows: DataFrame) -> DataFrame:
+    """All texts with their repeated blocks and, as ``marks``, their other repeated windows."""
+    marks = windows.groupBy("id", "row_hash").agg(F.collect_list("pos").alias("marks"))
+    found = docs.join(blocks, same_row(docs, blocks), "left").join(marks, same_row(docs, marks), "left")
+    return found.select(*(docs[c] for c in docs.columns), "blocks", "marks")
+
+
+def covered(part: pa.RecordBatch, at: np.ndarray, window: int) -> np.ndarray:
+    """For every position of a slice, whether a repeated window covers it."""
+    first, size = _entries(part["blocks"], at, 2)
+    lengths = np.asarray(pc.list_value_length(part["marks"]).fill_null(0)).astype(np.int64)
+    single = np.repeat(at[:-1], lengths) + np.asarray(part["marks"].flatten()).astype(np.int64)
     edge = np.zeros(at[-1] + 1, np.int32)
-    start = np.where(whole, at[row], at[row] + pos)
-    np.add.at(edge, start, 1)
-    np.add.at(edge, np.where(whole, at[row + 1], start + window), -1)
+    np.add.at(edge, np.r_[first, single], 1)
+    np.add.at(edge, np.r_[first + size - 1, single] + window, -1)
     return np.cumsum(edge[:-1]) > 0
 
 

@@ -6,7 +6,8 @@ many suffixes share is replaced by longer ones. Trees are cut off at the window
 length: what matters of the deeper part is only that it hangs below a node at
 that depth. Such a node with suffixes of two documents is a repeat, and all but
 those of its smallest id are removed. Suffixes that can't reach a shared node
-of that depth are left out beforehand (see ``repeats``).
+of that depth, and those in stretches that occur again as a whole, are settled
+beforehand (see ``repeats``).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import types as S
 
 from cohortlens.llm import text as T
 from cohortlens.llm.frames import packed, stored, unpacked
-from cohortlens.llm.repeats import LATER, candidate_windows, covered, gathered, marked, per_row, repeated_places, with_marks, with_places
+from cohortlens.llm.repeats import LATER, covered, gathered, per_row, repeated_blocks, row_batch, windows_to_compare, with_blocks, with_marks
 
 ADDED = ["n_words", "n_removed"]
 SUFFIXES = "node long, prefix long, id long, row_hash long, pos int, later boolean"
@@ -44,21 +45,20 @@ def remove_repeated_words(
     gram = (window + 1) // 3 + 1
     frame = packed(docs, id_column, text_column)
 
-    def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         word, _, _, at = T.words(data, bounds)
-        return T.runs_of(word, gram), at
+        return T.prefix_sums(word), at
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, "text"):
-                word, _, _, at = T.words(*T.text_bytes(part["text"]))
-                start = candidate_windows(T.runs_of(word, gram), at, part["places"], window, window, gram)
-                row = np.searchsorted(at, start, side="right") - 1
-                node = T.runs_of(word, window)[start]
-                _, state = gathered(node, np.asarray(part["id"])[row], np.asarray(part["row_hash"])[row])
-                take = pa.array(row)
-                columns = [node.view(np.int64), T.runs_of(word, min(prefix, window))[start].view(np.int64), part["id"].take(take), part["row_hash"].take(take), (start - at[row]).astype(np.int32), state == LATER]
-                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["node", "prefix", "id", "row_hash", "pos", "later"])
+                sums, at = units(*T.text_bytes(part["text"]))
+                start, row = windows_to_compare(part["blocks"], at)
+                node = T.fixed_length_fingerprints(sums, window)[start]
+                _, state = gathered(node, np.asarray(part["id"])[row], node, np.asarray(part["row_hash"])[row])
+                short = T.fixed_length_fingerprints(sums, min(prefix, window))[start]
+                found = row_batch(part, row, node=node, prefix=short, pos=(start - at[row]).astype(np.int32), later=state == LATER)
+                yield found.select(["node", "prefix", "id", "row_hash", "pos", "later"])
 
     def subtree(table: pa.Table) -> pa.Table:
         node, ids = np.asarray(table["node"]), np.asarray(table["id"])
@@ -73,15 +73,16 @@ def remove_repeated_words(
             for part in T.slices(batch, "text"):
                 data, bounds = T.text_bytes(part["text"])
                 _, start, end, at = T.words(data, bounds)
-                gone = covered(part["marks"], at, window)
+                gone = covered(part, at, window)
                 text = _joined(data, start[~gone], end[~gone], np.r_[0, np.cumsum(~gone)][at])
                 columns = [text, part["rest"], pa.array(np.diff(at)), pa.array(per_row(gone, at))]
                 yield pa.RecordBatch.from_arrays(columns, names=["text", "rest", *ADDED])
 
-    places = stored(repeated_places(frame, grams, window, window, gram), "repeated-grams")
-    found = stored(with_places(frame, places).mapInArrow(suffixes, SUFFIXES), "suffixes")
+    blocks = stored(repeated_blocks(frame, units, window, gram, keep_first=True), "repeated-grams")
+    found = with_blocks(frame, blocks).mapInArrow(suffixes, SUFFIXES)
     open_suffixes = found.where(~F.col("later"))
-    trees = -(-open_suffixes.count() // suffixes_per_tree) * 4
+    compared = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b % 2 == 1, F.shiftright(b.bitwiseAND(0xFFFFFFFF), 2)).otherwise(0))
+    trees = -(-(blocks.agg(F.sum(compared)).first()[0] or 0) // suffixes_per_tree) * 4
     crowded = open_suffixes.groupBy("prefix").count().where(F.col("count") > suffixes_per_tree // 4).select("prefix", F.lit(True).alias("crowded"))
     tree = F.pmod(F.xxhash64(F.when(F.col("crowded"), F.col("node")).otherwise(F.col("prefix"))), F.lit(max(1, trees)))
     repeats = (
@@ -92,7 +93,7 @@ def remove_repeated_words(
         .union(found.where("later").select("id", "row_hash", "pos"))
     )
     schema = S.StructType([S.StructField("text", S.StringType()), frame.schema["rest"], *(S.StructField(c, S.LongType()) for c in ADDED)])
-    return unpacked(with_marks(frame, marked(repeats, places, "copy")).mapInArrow(cut, schema), docs, text_column, ADDED)
+    return unpacked(with_marks(frame, blocks, repeats).mapInArrow(cut, schema), docs, text_column, ADDED)
 
 
 def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> pa.Array:

@@ -2,10 +2,11 @@
 
 Suffixes are ranked by prefix doubling. Ranks at half the threshold are taken
 at a sample of positions that every long repeat must hit (see ``repeats``);
-suffixes whose rank is unique there drop out. For the others Spark sorts pairs
-of ranks, that of the suffix and that of the suffix half a threshold further
-on, which ranks them at the full threshold. Equal ranks there are repeats of
-that length. Nothing needs a rank beyond it, so the doubling ends.
+suffixes around a rank that is unique there drop out, and those in a stretch
+that occurs again as a whole are settled together. For the others Spark sorts
+pairs of ranks, that of the suffix and that of the suffix half a threshold
+further on, which ranks them at the full threshold. Equal ranks there are
+repeats of that length. Nothing needs a rank beyond it, so the doubling ends.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as S
 
 from cohortlens.llm import text as T
 from cohortlens.llm.frames import packed, stored, unpacked
-from cohortlens.llm.repeats import AGAIN, PLACES, candidate_windows, covered, gathered, marked, per_row, place_batch, repeated_places, with_marks, with_places
+from cohortlens.llm.repeats import AGAIN, WINDOWS, covered, gathered, per_row, repeated_blocks, row_batch, windows_to_compare, with_blocks, with_marks
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -34,27 +35,27 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
     or repeated id are judged like any other; an empty table stays empty.
     """
     half = length // 2
-    frame_length = half + length // 4
     frame = packed(docs, id_column, text_column)
 
-    def ranks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return T.fixed_length_fingerprints(T.byte_prefix_sums(data), half), bounds
+    def units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return T.byte_prefix_sums(data), bounds
 
     def rank_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, "text"):
-                rank, at = ranks(*T.text_bytes(part["text"]))
-                start = candidate_windows(rank, at, part["places"], length, frame_length, half)
-                row = np.searchsorted(at, start, side="right") - 1
+                sums, at = units(*T.text_bytes(part["text"]))
+                rank = T.fixed_length_fingerprints(sums, half)
+                start, row = windows_to_compare(part["blocks"], at)
                 pair = T.mix(rank[start] * np.uint64(3) + rank[start + length - half])
-                key, state = gathered(pair, np.asarray(part["id"])[row], np.asarray(part["row_hash"])[row])
-                yield place_batch(key, part, row, start - at[row], state)
+                key, state = gathered(pair, np.arange(len(pair)), pair, np.asarray(part["row_hash"])[row])
+                found = row_batch(part, row, key=key, pos=(start - at[row]).astype(np.int32), state=state)
+                yield found.select(["key", "id", "row_hash", "pos", "state"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, "text"):
                 data, at = T.text_bytes(part["text"])
-                gone = covered(part["marks"], at, length)
+                gone = covered(part, at, length)
                 first = gone & ~np.r_[False, gone[:-1]] if len(gone) else gone
                 first[at[:-1][at[:-1] < len(gone)]] = gone[at[:-1][at[:-1] < len(gone)]]
                 removed = per_row(gone, at)
@@ -63,15 +64,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
                 columns = [part["text"], part["rest"], np.diff(at), removed, per_row(first, at), kept.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["text", "rest", *ADDED])
 
-    places = stored(repeated_places(frame, ranks, length, frame_length, half), "repeated-ranks")
+    blocks = stored(repeated_blocks(frame, units, length, half, keep_first=False), "repeated-ranks")
     repeats = (
-        with_places(frame, places)
-        .mapInArrow(rank_pairs, PLACES)
+        with_blocks(frame, blocks)
+        .mapInArrow(rank_pairs, WINDOWS)
         .withColumn("n", F.count("*").over(Window.partitionBy("key")))
         .where((F.col("state") >= AGAIN) | (F.col("n") > 1))
     )
     schema = S.StructType([frame.schema["text"], frame.schema["rest"], *(S.StructField(c, S.LongType()) for c in ADDED[:3]), S.StructField("kept", S.BinaryType())])
-    return unpacked(with_marks(frame, marked(repeats, places, "copied")).mapInArrow(cut, schema), docs, text_column, ADDED)
+    return unpacked(with_marks(frame, blocks, repeats).mapInArrow(cut, schema), docs, text_column, ADDED)
 
 
 ADDED = ["n_bytes", "n_removed", "n_spans", "kept"]

@@ -63,11 +63,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running sums from which ``fingerprints`` takes the hash of any byte range."""
-    codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
-    terms = codes[data]
-    terms *= _powers(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(terms, out=sums[1:])
+    return prefix_sums((_BYTE_CODES[_LOWER] if lower else _BYTE_CODES)[data])
+
+
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """The same for any units, such as words, that are given by 64-bit codes."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
     return sums
 
 
