@@ -29,37 +29,43 @@ PIECES = "id long, row_hash long, piece int, start long, length long, ids_crc32
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 4, 4
 SHARD_PIECES = 4096
 KNOWN_WORDS = 1 << 20
+WORDS_AT_ONCE = 256
 
 
 class WordTokens:
     """Token ids of texts by a tokenizer whose tokens never span ASCII white space.
 
-    Such a tokenizer treats words one by one, so each is split into parts once,
-    each part is encoded once, and both are looked up from then on. Texts with
-    special tokens in them are encoded whole.
+    Such a tokenizer treats words one by one, so each is encoded once, many new
+    ones in one call, and looked up from then on. Texts with special tokens in
+    them are encoded whole.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.normalize, self.split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
-        return ids
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text and cut its ids where the words start."""
+        words = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        token_at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        word_at = np.cumsum([0, *(len(w) + 1 for w in words)])
+        cut = (4 * np.searchsorted(token_at, word_at)).tolist()
+        self.known.update((w.encode(), ids[a:b]) for w, a, b in zip(words, cut, cut[1:]))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """For each text its ids as unsigned little-endian 32-bit numbers."""
         words = [t.split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-            self.parts.clear()
-        for w in {w for ws in words for w in ws}.difference(self.known):
-            self.known[w] = b"".join([self.parts.get(p) or self._part(p) for p, _ in self.split(self.normalize(w.decode()))])
-        for text, ws in zip(texts, words):
-            if any(s in text for s in self.special):
+        special = [any(s in t for s in self.special) for t in texts]
+        new = list({w for ws, s in zip(words, special) if not s for w in ws}.difference(self.known))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[i : i + WORDS_AT_ONCE])
+        for text, ws, whole in zip(texts, words, special):
+            if whole:
                 yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
             else:
                 yield b"".join(map(self.known.__getitem__, ws))
