@@ -313,7 +313,15 @@ def income_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney comparison of five numeric attributes between churners and non-churners."""
-    analytic = analytic_table(spark, data_dir)
+    return (
+        screen_numeric(analytic_table(spark, data_dir))
+        .select("variable", "median_churn_0", "median_churn_1", "statistic", "pvalue")
+        .orderBy(F.asc_nulls_last("pvalue"), "variable")
+    )
+
+
+def screen_numeric(analytic: DataFrame) -> DataFrame:
+    """Per numeric attribute the median of both churn classes and their Mann-Whitney test."""
     long = profile.stack_values(analytic, NUMERIC_SCREEN, extra=["ever_churn"]).where(
         F.col("value").isNotNull() & F.col("ever_churn").isin(0.0, 1.0)
     )
@@ -325,12 +333,11 @@ def numeric_screening(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("ever_churn") == 0.0, F.col("median"))).alias("median_churn_0"),
         F.max(F.when(F.col("ever_churn") == 1.0, F.col("median"))).alias("median_churn_1"),
     )
-    variables = spark.createDataFrame([(v,) for v in NUMERIC_SCREEN], "variable string")
+    variables = analytic.sparkSession.createDataFrame([(v,) for v in NUMERIC_SCREEN], "variable string")
     return (
         variables.join(wide, "variable", "left")
         .join(tests, "variable", "left")
-        .select("variable", "median_churn_0", "median_churn_1", "statistic", "pvalue")
-        .orderBy(F.asc_nulls_last("pvalue"), "variable")
+        .select("variable", "median_churn_0", "median_churn_1", "statistic", "pvalue", "n0", "n1", "method")
     )
 
 

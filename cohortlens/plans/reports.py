@@ -64,11 +64,13 @@ def churn_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
         flatten(quality.key_cardinality({"clientes": customers, "churn_target": panel}), "reconcile_keys", ["tabla"]),
         flatten(quality.date_horizon(panel), "reconcile_months", []),
         flatten(quality.key_set_difference(customers, panel), "reconcile_key_sets", []),
+        flatten(quality.missing_summary(customers), "missing_customers", ["column"]),
+        flatten(quality.missing_summary(panel), "missing_panel", ["column"]),
         flatten(quality.cross_table_quality_report(customers, panel), "audit", ["check"]),
         flatten(cohort.missing_target_count(analytic), "join", []),
         flatten(cohort.target_distribution(analytic), "target", ["ever_churn"]),
         flatten(
-            profile.describe_numeric(analytic, analyses.NUMERIC_SCREEN), "describe", ["variable"]
+            profile.describe_numeric(analytic, (*analyses.NUMERIC_SCREEN, "n_obs_target")), "describe", ["variable"]
         ),
         flatten(
             distribution.box_stats(
@@ -82,7 +84,7 @@ def churn_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
             ["variable", "ever_churn"],
         ),
         flatten(cohort.rate_by_segments(analytic, analyses.SEGMENTS), "segment_rates", ["variable", "level"]),
-        flatten(_numeric_screening(analytic), "numeric_tests", ["variable"]),
+        flatten(analyses.screen_numeric(analytic), "numeric_tests", ["variable"]),
         flatten(association.categorical_screening(analytic, analyses.CATEGORICAL_SCREEN), "categorical_tests", ["variable"]),
         flatten(cohort.rate_by_group(analytic, ["tipo_plan"]), "rate_by_plan", ["tipo_plan"]),
         flatten(cohort.rate_by_group(analytic, ["tipo_zona"]), "rate_by_zone_type", ["tipo_zona"]),
@@ -90,29 +92,28 @@ def churn_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def _numeric_screening(analytic: DataFrame) -> DataFrame:
-    long = profile.stack_values(analytic, analyses.NUMERIC_SCREEN, extra=["ever_churn"]).where(
-        F.col("value").isNotNull() & F.col("ever_churn").isin(0.0, 1.0)
-    )
-    tests = ranks.mann_whitney(long, ["variable"], "ever_churn", "value", 0.0, 1.0)
-    return tests.select("variable", "statistic", "pvalue", "n0", "n1", "method")
-
-
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is the customer table sound, and how do segments differ: audit, clean, describe, test, correlate."""
     checkpoint_root(spark)
     raw = raw_customers(spark, data_dir)
     cleaned = clean_customers(raw).checkpoint()
+    discounts = association.crosstab(cleaned, "tipo_plan", "descuento_activo")
     parts = [
         flatten(quality.missing_summary(raw), "missing", ["column"]),
         flatten(quality.customer_quality_report(raw), "audit", ["check"]),
         flatten(quality.dedup_retention(raw), "dedup", []),
         flatten(profile.describe_numeric(cleaned, analyses.PROFILE_NUMERIC), "describe", ["variable"]),
+        flatten(profile.describe_all(cleaned, analyses.PROFILE_NUMERIC, analyses.PROFILE_TEXT), "describe_all", ["variable"]),
         flatten(profile.frequency_table(cleaned, analyses.SEGMENTS), "frequencies", ["variable", "value"]),
         flatten(distribution.histogram(cleaned, "edad", 20), "age_histogram", ["bin"]),
         flatten(distribution.histogram(cleaned, "ingreso_estimado", 30), "income_histogram", ["bin"]),
         flatten(distribution.histogram(cleaned, "antiguedad_meses", 24), "tenure_histogram", ["bin"]),
+        flatten(distribution.kde_curve(cleaned, "edad", 200, 20), "age_density", ["point"]),
+        flatten(distribution.kde_curve(cleaned, "ingreso_estimado", 200, 30), "income_density", ["point"]),
+        flatten(distribution.kde_curve(cleaned, "antiguedad_meses", 200, 24), "tenure_density", ["point"]),
         flatten(profile.counts_by_value(cleaned, "num_lineas"), "lines_counts", ["num_lineas"]),
+        flatten(distribution.box_stats(cleaned, [], "ingreso_estimado"), "income_box", []),
+        flatten(distribution.box_stats(cleaned, [], "antiguedad_meses"), "tenure_box", []),
         flatten(
             distribution.box_stats_by_levels(cleaned, "tipo_plan", "ingreso_estimado", PLAN_CATALOG),
             "income_box_by_plan",
@@ -120,10 +121,16 @@ def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         flatten(ranks.kruskal_wallis(cleaned, "tipo_plan", "ingreso_estimado", PLAN_CATALOG), "income_by_plan_test", []),
         flatten(profile.group_summary(cleaned, "tipo_plan", "ingreso_estimado"), "income_by_plan", ["tipo_plan"]),
-        flatten(association.crosstab(cleaned, "tipo_plan", "descuento_activo"), "discount_by_plan", ["tipo_plan", "descuento_activo"]),
+        flatten(discounts, "discount_by_plan", ["tipo_plan", "descuento_activo"]),
+        flatten(association.row_share(discounts, "tipo_plan", "descuento_activo"), "discount_by_plan_share", ["tipo_plan", "descuento_activo"]),
         flatten(association.chi_square_test(cleaned, "tipo_plan", "descuento_activo"), "discount_by_plan_test", []),
         flatten(ranks.kruskal_wallis(cleaned, "estado_civil", "num_lineas", MARITAL_CATALOG), "lines_by_marital_test", []),
         flatten(profile.group_summary(cleaned, "estado_civil", "num_lineas"), "lines_by_marital", ["estado_civil"]),
+        flatten(
+            distribution.box_stats_by_levels(cleaned, "estado_civil", "num_lineas", MARITAL_CATALOG),
+            "lines_box_by_marital",
+            ["estado_civil"],
+        ),
         flatten(association.correlation_matrix(cleaned, analyses.CORRELATED), "correlations", ["var_x", "var_y"]),
         flatten(profile.group_medians(cleaned, "tipo_zona", analyses.ZONE_MEDIANS), "medians_by_zone_type", ["tipo_zona"]),
     ]
@@ -143,7 +150,7 @@ def first_look_report(spark: SparkSession, data_dir: str) -> DataFrame:
         flatten(quality.schema_info(raw), "schema", ["position"]),
         flatten(profile.describe_numeric(numeric, CUSTOMER_NUMERIC_COLUMNS), "describe", ["variable"]),
         flatten(
-            profile.value_counts(raw, ("sexo", "estado_civil", "tipo_plan", "tipo_dispositivo", "descuento_activo")),
+            profile.value_counts(raw, ("region", "tipo_zona", "sexo", "estado_civil", "tipo_plan", "tipo_dispositivo", "descuento_activo")),
             "category_counts",
             ["variable", "value"],
         ),

@@ -39,9 +39,16 @@ CSV_OPTIONS = {
 }
 
 
-def read_delimited_text(spark: SparkSession, path: str, missing_tokens=MISSING_TOKENS) -> DataFrame:
-    """Read header CSV files as text columns with empty fields and missing tokens as NULL."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+def read_delimited_text(
+    spark: SparkSession, path: str, missing_tokens=MISSING_TOKENS, multi_line: bool = False
+) -> DataFrame:
+    """Read header CSV files as text columns with empty fields and missing tokens as NULL.
+
+    ``multi_line`` accepts line breaks inside quoted fields. Spark then reads
+    each file in one task, so it is off by default and such input should come
+    as many files.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", multi_line).csv(path)
     tokens = list(missing_tokens)
     return raw.select(
         *[
@@ -92,13 +99,17 @@ def ingest_delimited(
     source_path: str,
     target_path: str,
     missing_tokens=MISSING_TOKENS,
+    multi_line: bool = False,
+    types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files at ``source_path``, type them, write Parquet to ``target_path``, return it.
 
+    ``types`` names the type of every column where it is known; otherwise types
+    are inferred. ``multi_line`` accepts line breaks inside quoted fields.
     Writing the typed table cuts the lineage to the text files, so later
     analyses read compact columnar data instead of re-parsing text.
     """
-    text = read_delimited_text(spark, source_path, missing_tokens)
-    typed = apply_column_types(text, infer_column_types(text))
+    text = read_delimited_text(spark, source_path, missing_tokens, multi_line)
+    typed = apply_column_types(text, types or infer_column_types(text))
     typed.write.mode("errorifexists").parquet(target_path)
     return spark.read.parquet(target_path)

@@ -23,3 +23,20 @@ def test_tokens_become_null_and_types_are_inferred(spark):
     assert rows[2]["n"] is None and rows[2]["x"] is None and rows[3]["x"] is None
     assert rows[1]["t"] is None and rows[3]["t"] == "?"
     assert rows[3]["ts"] is None and rows[2]["ts"].isoformat().startswith("2021-06-30")
+
+
+def test_quoted_fields_may_span_lines(spark):
+    # Made-up notes with every kind of line break, quotes, commas and a backslash.
+    notes = ["one\ntwo", "a\r\nb, c", 'say ""x""\r', " pad\\ \t", "NA"]
+    folder = tempfile.mkdtemp(prefix="csv-")
+    src = os.path.join(folder, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "part-0.csv"), "w", newline="") as fh:
+        fh.write('"id","secs","note"\n')
+        for i, note in enumerate(notes):
+            fh.write(f'"{i}","{i or ""}","{note}"\n')
+    types = {"id": "bigint", "secs": "bigint", "note": "string"}
+    typed = ingest_delimited(spark, src, os.path.join(folder, "out"), multi_line=True, types=types)
+    assert dict(typed.dtypes) == types
+    got = [tuple(r) for r in typed.orderBy("id").collect()]
+    assert got == [(0, None, "one\ntwo"), (1, 1, "a\r\nb, c"), (2, 2, 'say "x"\r'), (3, 3, " pad\\ \t"), (4, 4, None)]
