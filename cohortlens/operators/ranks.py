@@ -36,8 +36,9 @@ from cohortlens.operators.scalar import with_scalar_columns
 
 
 # Target bytes of distinct-value counts per bucket; the bucket count grows with the input.
+# The estimate follows compressed files, about 3 bytes a value, so this is some 2 million values.
 BUCKET_BYTES_CONF = "cohortlens.rank.bucketBytes"
-DEFAULT_BUCKET_BYTES = 64 * 1024 * 1024
+DEFAULT_BUCKET_BYTES = 6 * 1024 * 1024
 
 
 def estimated_size_in_bytes(df: DataFrame) -> int | None:
@@ -279,28 +280,43 @@ def _exact_pvalue_function():
     It is defined in a closure so that Spark ships it to Python workers by
     value, without the workers having to import this package.
     """
-    from math import comb
-
-    def count_u_at_most(m: int, n: int, u: int) -> float:
-        # Arrangements of samples of sizes m and n with U <= u: the coefficients of the
-        # Gaussian binomial [m + n choose m] up to degree u, built as the product of
-        # (1 - q^(n + i)) / (1 - q^i) for i = 1..m.
-        if u < 0:
-            return 0.0
-        poly = np.zeros(u + 1)
-        poly[0] = 1.0
+    from math import comb, lcm
+
+    def partitions_up_to(m: int):
+        # Counts the partitions of all numbers <= t into parts <= m, whose series is
+        # 1 / ((1 - q)(1 - q)(1 - q^2)...(1 - q^m)). Over the common denominator
+        # (1 - q^L)^(m + 1), L = lcm(1..m), its numerator is a short polynomial, so
+        # memory depends on m alone.
+        period = lcm(*range(1, m + 1))
+        poly = np.zeros((m + 1) * period + 1, dtype=object)
+        poly[0] = 1
+        for part in (1, *range(1, m + 1)):
+            poly[period:] = poly[period:] - poly[:-period].copy()
+            for start in range(part):
+                poly[start::part] = np.cumsum(poly[start::part])
+
+        def count(t: int) -> int:
+            at = range(t % period, min(t, len(poly) - 1) + 1, period)
+            return sum(poly[j] * comb((t - j) // period + m, m) for j in at)
+
+        return count
+
+    def count_u_at_most(m: int, n: int, u: int) -> int:
+        # Arrangements of samples of sizes m <= n with U <= u: coefficients up to degree u of
+        # the product of (1 - q^(n + i)) / (1 - q^i) for i = 1..m. The numerator is
+        # multiplied out into signed powers, of which few are at most u.
+        powers = {0: 1}
         for i in range(1, m + 1):
-            s = n + i
-            if s <= u:
-                poly[s:] = poly[s:] - poly[: u + 1 - s].copy()
-            for start in range(i):
-                poly[start::i] = np.cumsum(poly[start::i])
-        return float(poly.sum())
+            for power, sign in list(powers.items()):
+                if power + n + i <= u:
+                    powers[power + n + i] = powers.get(power + n + i, 0) - sign
+        count = partitions_up_to(m)
+        return sum(sign * count(u - power) for power, sign in powers.items())
 
     def exact_pvalue(n0: int, n1: int, u0: float) -> float:
         m, n = sorted((int(n0), int(n1)))
         u_small = int(round(min(u0, n0 * n1 - u0)))
-        return min(1.0, 2.0 * count_u_at_most(m, n, u_small) / float(comb(m + n, m)))
+        return min(1.0, 2 * count_u_at_most(m, n, u_small) / comb(m + n, m))
 
     return exact_pvalue
 

@@ -1,5 +1,8 @@
-"""Plan checks: pruned scans, no Python on data-sized input, no single-task ordering."""
+"""Plan checks: pruned scans, no Python on data-sized input, ordering within buckets."""
 
+import re
+
+from cohortlens.operators.ranks import BUCKET_BYTES_CONF
 from cohortlens.plans import analyses
 
 
@@ -12,12 +15,23 @@ def test_panel_rollup_reads_only_needed_columns(spark, sf001):
     assert "fecha_carga" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_rank_queries_never_sort_in_one_task(spark, sf001):
+def _unbucketed_orderings(plan: str) -> list[str]:
+    """Window lines that order by a value without splitting the values into buckets first."""
+    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    assert windows, "expected a window"
+    by_value = [line for line in windows if re.search(r"(ingreso_estimado|value)#\d+L? ASC", line)]
+    assert by_value, "expected an ordering by value"
+    return [line for line in by_value if "__b#" not in line]
+
+
+def test_rank_queries_order_within_buckets(spark, sf001):
     for fn in (analyses.income_average_rank, analyses.income_by_plan_kruskal, analyses.describe_numeric_customers):
-        plan = _plan(fn(spark, sf001))
-        lines = [l for l in plan.split("\n") if "Window" in l]
-        assert lines, "expected a window"
-        assert all("SinglePartition" not in l for l in plan.split("\n") if "Exchange" in l and "Window" in l)
+        assert _unbucketed_orderings(_plan(fn(spark, sf001))), "small inputs need no buckets"
+        spark.conf.set(BUCKET_BYTES_CONF, "1")
+        try:
+            assert not _unbucketed_orderings(_plan(fn(spark, sf001)))
+        finally:
+            spark.conf.unset(BUCKET_BYTES_CONF)
 
 
 def test_no_python_evaluation_in_core_analyses(spark, sf001):

@@ -79,6 +79,13 @@ def test_exact_pvalue_matches_enumeration():
             assert ranks.mann_whitney_exact_pvalue(m, n, u) == pytest.approx(expected, abs=1e-12)
 
 
+def test_exact_pvalue_needs_no_memory_for_a_large_sample():
+    # With one value against n, U is uniform on 0..n.
+    n = 10**9
+    assert ranks.mann_whitney_exact_pvalue(1, n, n // 4) == pytest.approx(0.5, rel=1e-6)
+    assert 0 < ranks.mann_whitney_exact_pvalue(8, n, n) < 1e-4
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(11)
     rows = [("g%d" % (i % 3), float(v)) for i, v in enumerate(rng.integers(0, 50, 500))]
