@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
@@ -29,7 +30,8 @@ SUFFIXES = "node long, prefix long, id long, row_hash long, pos int, later boole
 
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text", prefix: int = 4, suffixes_per_tree: int = 1 << 20
+    docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text", prefix: int = 4, suffixes_per_tree: int = 1 << 20,
+    joined: bool = True,
 ) -> DataFrame:
     """Cut every word covered by ``window`` words in a row that also start in a document with a smaller id.
 
@@ -40,7 +42,9 @@ def remove_repeated_words(
     ``n_removed``. A NULL text counts as empty and gives an empty one; a NULL id
     is smaller than all others; rows that share an id don't remove each other's
     words; an empty table stays empty. ``prefix`` is the number of words that
-    suffixes are first split by.
+    suffixes are first split by. Without ``joined`` only the stretches from the
+    first to the last of the words cut in a row leave the text: all other white
+    space stays, and so does a NULL.
     """
     gram = (window + 1) // 3 + 1
     frame = packed(docs, id_column, text_column)
@@ -74,7 +78,10 @@ def remove_repeated_words(
                 data, bounds = T.text_bytes(part["text"])
                 _, start, end, at = T.words(data, bounds)
                 gone = covered(part, at, window)
-                text = _joined(data, start[~gone], end[~gone], np.r_[0, np.cumsum(~gone)][at])
+                if joined:
+                    text = _joined(data, start[~gone], end[~gone], np.r_[0, np.cumsum(~gone)][at])
+                else:
+                    text = pc.if_else(pc.is_valid(part["text"]), _without(data, bounds, start, end, at, gone), None)
                 columns = [text, part["rest"], pa.array(np.diff(at)), pa.array(per_row(gone, at))]
                 yield pa.RecordBatch.from_arrays(columns, names=["text", "rest", *ADDED])
 
@@ -107,3 +114,17 @@ def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray
     out = np.delete(spaced, last)
     bounds = to[at] - np.r_[0, np.cumsum(np.diff(at) > 0)]
     return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out.tobytes())).cast(pa.string())
+
+
+def _without(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray, gone: np.ndarray) -> pa.Array:
+    """The texts as they are but for the stretches of words that are ``gone``."""
+    new = np.zeros(len(gone) + 1, bool)  # words that open a row
+    new[at] = True
+    opens = gone & (new[:-1] | ~np.r_[False, gone[:-1]])
+    closes = gone & (new[1:] | ~np.r_[gone[1:], False])
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[start[opens]] += 1
+    edge[end[closes]] -= 1
+    kept = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    to = np.r_[0, np.cumsum(kept)][bounds].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(to), pa.py_buffer(data[kept].tobytes())).cast(pa.string())
