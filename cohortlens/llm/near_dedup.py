@@ -150,6 +150,21 @@ def confirmed_links(docs: DataFrame, sketch: DataFrame, groups: DataFrame, words
     return texts.mapInArrow(sets, "candidates long, class long, task long, low int, high int, shingles array<long>").groupBy("task", "low", "high").applyInArrow(link, "a long, b long")
 
 
+def grouped_rows(frame: DataFrame, words: int, percent: int) -> DataFrame:
+    """Id, ``row_hash`` and ``n_shingles`` of each row, and as ``first`` the smallest id and hash of its group.
+
+    Rows without words have no group and no ``first``.
+    """
+    sketch = stored(sketches(frame, words), "sketches")
+    groups = stored(candidate_groups(sketch), "candidate-groups")
+    joined = connected_components(confirmed_links(frame, sketch, groups, words, percent))
+    least = sketch.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "row_hash")).alias("least"))
+    group = least.join(joined, least["class"] == joined["node"], "left").select("class", "least", F.coalesce("component", "class").alias("group"))
+    smallest = group.groupBy("group").agg(F.min("least").alias("first"))
+    named = group.join(smallest, "group").select("class", "first")
+    return sketch.join(named, "class", "left").select("id", "row_hash", "n_shingles", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union, also through others.
 
@@ -161,24 +176,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     that share an id are kept or not by their own groups. Other columns are
     ignored; an empty table gives no rows.
     """
-    frame = packed(docs, id_column, text_column)
-    sketch = stored(sketches(frame, words), "sketches")
-    groups = stored(candidate_groups(sketch), "candidate-groups")
-    joined = connected_components(confirmed_links(frame, sketch, groups, words, percent))
-    least = sketch.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
-    group = least.join(joined, least["class"] == joined["node"], "left").select("class", "least", F.coalesce("component", "class").alias("group"))
-    smallest = group.groupBy("group").agg(F.min("least").alias("smallest"))
-    named = group.join(smallest, "group").select("class", "smallest")
-    smallest = F.coalesce("smallest", "id")
+    rows = grouped_rows(packed(docs, id_column, text_column), words, percent)
+    smallest = F.coalesce("first.id", "id")
     outer = lambda c: F.when(c != NO_ID, c)
-    return sketch.join(named, "class", "left").select(
+    return rows.select(
         outer(F.col("id")).alias(id_column), "row_hash", "n_shingles", outer(smallest).alias("component_id"), (smallest == F.col("id")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that another document of their group stands for."""
-    groups = near_duplicate_groups(docs, words, percent, id_column, text_column)
-    gone = stored(groups.where(~F.col("kept")).select(F.coalesce(id_column, F.lit(NO_ID)).alias("id"), "row_hash").distinct(), "near-copies")
+    """One row of ``docs`` for each near-duplicate group, and all rows without words.
+
+    It is the one with the smallest id, and of rows that share that id, or have
+    none, the one with the smallest ``row_hash``. Of rows equal in id and text any
+    one stays.
+    """
     frame = packed(docs, id_column, text_column)
-    return unpacked(frame.join(gone, same_row(frame, gone), "left_anti"), docs, text_column, [])
+    rows = grouped_rows(frame, words, percent).where("first is not null")
+    own = (F.col("id") == F.col("first.id")) & (F.col("row_hash") == F.col("first.row_hash"))
+    # Rows that go, and those that stay once although they occur more often.
+    counted = rows.groupBy("id", "row_hash").agg(F.first(own).alias("own"), F.count("*").alias("n"))
+    listed = stored(counted.where("not own or n > 1").select("id", "row_hash", "own"), "near-copies")
+    kept = frame.join(listed, same_row(frame, listed), "left_anti")
+    again = listed.where("own")
+    if not again.isEmpty():
+        kept = kept.union(frame.join(again, same_row(frame, again), "left_semi").dropDuplicates(["id", "row_hash"]))
+    return unpacked(kept, docs, text_column, [])

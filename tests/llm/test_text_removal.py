@@ -97,6 +97,15 @@ def test_one_document_of_each_group_stays(docs):
     assert kept == {i for i, (_, _, own) in exact_groups(made_up_texts(), 5, 80).items() if own}
 
 
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(200))
+    rows = [(1, text("a"))] * 3 + [(1, text("a") + " end"), (2, text("a"))]  # loaded again, changed a little, and copied
+    rows += [(None, text("b"))] * 2 + [(None, text("b") + " end"), (3, text("b"))]
+    rows += [(1, text("c")), (4, text("d")), (5, ""), (5, ""), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id or -1, (r.text or "-")[0] if r.text != "" else "") for r in kept) == [(-1, "-"), (-1, "b"), (1, "a"), (1, "c"), (4, "d"), (5, ""), (5, "")]
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = " ".join(f"w{i}" for i in range(200))
     rows = [(None, long), (3, long), (3, long), (3, "short"), (None, None), (4, "")]
