@@ -161,3 +161,13 @@ def test_quality_holds_on_documents_it_has_not_seen(spark):
     found = {r.doc_id: r for r in score_quality(docs, labels).collect()}
     assert len(found) == 402 and all(0 <= r.score <= 1 for r in found.values())
     assert sum(found[i].good == (i % 4 > 0) for i in range(0, 400, 3)) >= 0.97 * 134
+
+
+def test_a_sample_of_the_labels_rejects_no_more_than_all_of_them(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(rng.randint(20, 60)))
+    docs = spark.createDataFrame([(i, text()) for i in range(6000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 10 > 0) for i in range(6000)] + [(i, False) for i in range(7000, 9000)], "id long, good boolean")
+    for most in (20000, 600):  # the kinds look alike, so the share of poor labels alone sets how many are rejected
+        poor = score_quality(docs, labels, max_labels=most).where("not good").count()
+        assert 0.07 * 6000 < poor < 0.17 * 6000
