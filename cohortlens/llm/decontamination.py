@@ -22,6 +22,7 @@ from cohortlens.llm import text as T
 from cohortlens.llm.frames import NO_ID, packed, same_row, stored, unpacked
 
 FILTER_BITS = 22
+SHARED_GRAMS = 1 << 21  # about as many are held at a time; a row's stay together
 MATCHES = "id long, row_hash long, item_id long, start long, length long, edits long"
 
 
@@ -103,25 +104,22 @@ def matches(code: np.ndarray, at: np.ndarray, index: ItemIndex, q: int) -> Itera
     if not len(gram) or not len(index.keys):
         return
     hit = np.flatnonzero(index.seen[gram >> np.uint64(64 - FILTER_BITS)])
-    # A region holds the grams needed within its own length, so thinly spread hits drop out at once.
-    shares = index.needed / (np.diff(index.at) + index.budget)
-    reach, least = int((np.diff(index.at) + index.budget).min()), int(index.needed.min())
-    least = max(1, int(shares.min() * reach) - q)
-    if len(hit) < least:
-        return
-    near = np.zeros(len(hit), bool)
-    dense = np.flatnonzero(hit[least - 1 :] - hit[: len(hit) - least + 1] < reach)
-    edge = np.zeros(len(hit) + 1, np.int32)
-    edge[dense] += 1
-    edge[dense + least] -= 1
-    near = np.cumsum(edge[:-1]) > 0
-    hit = hit[near]
     low, high = np.searchsorted(index.keys, gram[hit], "left"), np.searchsorted(index.keys, gram[hit], "right")
-    count = high - low
+    hit, low, count = hit[high > low], low[high > low], (high - low)[high > low]
+    row = np.searchsorted(at, hit, side="right") - 1
+    turn = (np.cumsum(count) // SHARED_GRAMS)[np.searchsorted(row, row)]
+    for some in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(turn)) + 1):
+        yield from _aligned(code, at, index, _bands(at, index, hit[some], low[some], count[some], row[some]))
+
+
+def _bands(at: np.ndarray, index: ItemIndex, hit: np.ndarray, low: np.ndarray, count: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Row, item and band of diagonals wherever enough grams are shared."""
     entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-    place = np.repeat(hit, count)
-    item = index.item[entry]
-    row = np.searchsorted(at, place, side="right") - 1
+    place, row, item = np.repeat(hit, count), np.repeat(row, count), index.item[entry]
+    # A row that shares too few grams with an item in all has no band with enough.
+    _, pair, shared = np.unique(row * len(index.ids) + item, return_inverse=True, return_counts=True)
+    enough = shared[pair] >= index.needed[item]
+    entry, place, row, item = entry[enough], place[enough], row[enough], item[enough]
     diagonal = place - index.place[entry] - at[row] + len(index.code)
     width = index.budget[item] + 1
     found = []
@@ -130,8 +128,13 @@ def matches(code: np.ndarray, at: np.ndarray, index: ItemIndex, q: int) -> Itera
         key = np.stack([row, item, band * 2 - shift], axis=1)
         key, shared = np.unique(key, axis=0, return_counts=True)
         found.append(key[shared >= index.needed[key[:, 1]]])
+    return np.concatenate(found)
+
+
+def _aligned(code: np.ndarray, at: np.ndarray, index: ItemIndex, bands: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """The matches that an alignment within each band confirms."""
     last: dict[tuple[int, int], int] = {}
-    for r, i, band in sorted(np.concatenate(found).tolist()):
+    for r, i, band in sorted(bands.tolist()):
         budget, item_code = int(index.budget[i]), index.code[index.at[i] : index.at[i + 1]]
         start = band * (budget + 1) - len(index.code) - budget
         if start <= last.get((r, i), -len(index.code)):

@@ -109,6 +109,15 @@ def test_benchmark_items_are_found_with_a_few_edits(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [0, 3, 4, 6]
 
 
+def test_an_item_is_found_with_all_its_edits_in_one_part(spark):
+    rng = random.Random(9)
+    items = ["".join(rng.choices("abcdefghijklmnoprstu", k=n)) for n in (300, 99)]
+    edited = "".join("0" if i < 216 and i % 12 == 11 else c for i, c in enumerate(items[0]))  # 18 edits, as many as 300 characters may have
+    docs = spark.createDataFrame([(1, "Before " + edited + " after")], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert [(r.item_id, r.start, r.length, r.edits) for r in found] == [(0, 7, 300, 18)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
