@@ -6,10 +6,14 @@ and it shares them on nearly the same diagonal (place in the document minus
 place in the item). Shared grams are therefore counted in overlapping bands of
 diagonals. Bands that reach the bound are kept and compared by an alignment that
 stays within the band.
+
+Short items have shorter grams. Those too short for any edit are looked up as a
+whole, and only between word boundaries, as "ten" isn't meant by "often".
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +49,14 @@ def grams(code: np.ndarray, q: int) -> np.ndarray:
     return T.runs_of(code.astype(np.uint64), q)
 
 
+def gram_length(size: int, q: int, edit_percent: int) -> tuple[int, bool]:
+    """Length of the grams that find an item of ``size`` characters, and whether that is the whole item."""
+    budget = size * edit_percent // 100
+    if size >= 3 * q:
+        return q, False
+    return (max(1, size // (budget + 2)), False) if budget else (size, True)
+
+
 @dataclass
 class ItemIndex:
     """The grams of a block of items, sorted, with the places where each occurs."""
@@ -147,6 +159,32 @@ def _aligned(code: np.ndarray, at: np.ndarray, index: ItemIndex, bands: np.ndarr
             yield r, i, max(0, start + a), start + b, edits
 
 
+def word_edges(code: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a word may start or end before each character, and after the last.
+
+    Only digits and the letters of scripts that set words apart by spaces hold together.
+    """
+    ranges = ((48, 58), (97, 123), (0xC0, 0xE00), (0x1E00, 0x2000))
+    letter = np.logical_or.reduce([(code >= a) & (code < b) for a, b in ranges])
+    edge = np.ones(len(code) + 1, bool)
+    edge[1:-1] = ~(letter[1:] & letter[:-1])
+    edge[at] = True
+    return edge
+
+
+def whole_matches(code: np.ndarray, at: np.ndarray, index: ItemIndex, q: int) -> np.ndarray:
+    """The same columns as ``matches`` for items of ``q`` characters that occur unchanged between word boundaries."""
+    gram, edge = grams(code, q), word_edges(code, at)
+    hit = np.flatnonzero(index.seen[gram >> np.uint64(64 - FILTER_BITS)] & edge[: len(gram)] & edge[q : q + len(gram)])
+    row = np.searchsorted(at, hit, side="right") - 1
+    hit, row = hit[hit + q <= at[row + 1]], row[hit + q <= at[row + 1]]
+    low, high = np.searchsorted(index.keys, gram[hit], "left"), np.searchsorted(index.keys, gram[hit], "right")
+    count = high - low
+    entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+    row, start = np.repeat(row, count), np.repeat(hit - at[row], count)
+    return np.stack([row, index.item[entry], start, start + q, np.zeros(len(row), np.int64)], axis=1)
+
+
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, q: int = 10, edit_percent: int = 6, id_column: str = "doc_id", text_column: str = "text", block_chars: int = 1 << 23
 ) -> DataFrame:
@@ -155,35 +193,49 @@ def find_benchmark_items(
     ``items`` has ``item_id`` and ``text``. Letter case (A-Z) and the amount of
     white space don't count. Returns a row per match: the document's id,
     ``row_hash`` (tells rows apart that share an id), ``item_id``, ``start`` and
-    ``length`` in characters of the document, and ``edits``. Items without text,
-    or shorter than ``3 * q``, can't be told from chance and are left out, as are
-    documents without text. Other columns are ignored. Items are sent to the
+    ``length`` in characters of the document, and ``edits``. Items too short for
+    an edit must stand between word boundaries. Items without text are left out,
+    as are documents without text. Other columns are ignored. Items are sent to the
     documents in blocks of about ``block_chars`` characters, so that more items
     take more passes, not more memory.
     """
     frame = packed(docs, id_column, text_column).select("id", "row_hash", "text")
-    usable = items.where(F.length("text") >= 3 * q).select(F.coalesce("item_id", F.lit(NO_ID)).alias("item_id"), "text").distinct()
+    usable = items.where(F.col("text").rlike(r"[^ \t-\r]")).select(F.coalesce("item_id", F.lit(NO_ID)).alias("item_id"), "text").distinct()
     blocks = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for number in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()
         if rows:
-            found = found.union(_scan(frame, ItemIndex.of([r[0] for r in rows], [r[1] for r in rows], q, edit_percent), q))
+            found = found.union(_scan(frame, _indexes(rows, q, edit_percent)))
     outer = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
     return found.select(outer("id").alias(id_column), "row_hash", outer("item_id"), "start", "length", "edits")
 
 
-def _scan(frame: DataFrame, index: ItemIndex, q: int) -> DataFrame:
+def _indexes(rows: list[tuple[int, str]], q: int, edit_percent: int) -> list[tuple[ItemIndex, int, bool]]:
+    """An index for each length of grams, with that length and whether it is that of the whole items."""
+    texts = [text.strip(" \t\n\v\f\r") for _, text in rows]
+    size = np.diff(characters(pa.array(texts, pa.string()))[1]).tolist()
+    by = defaultdict(dict)
+    for (item, _), text, n in zip(rows, texts, size):
+        by[gram_length(n, q, edit_percent)][item, text] = None
+    return [(ItemIndex.of([i for i, _ in some], [t for _, t in some], length, edit_percent), length, whole) for (length, whole), some in by.items()]
+
+
+def _scan(frame: DataFrame, indexes: list[tuple[ItemIndex, int, bool]]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, "text"):
                 code, at, origin = characters(part["text"])
-                found = np.array(list(matches(code, at, index, q)), np.int64).reshape(-1, 5)
+                found = []
+                for index, q, whole in indexes:
+                    some = whole_matches(code, at, index, q) if whole else np.array(list(matches(code, at, index, q)), np.int64).reshape(-1, 5)
+                    found.append(np.c_[some, index.ids[some[:, 1]]])
+                found = np.concatenate(found)
                 row, start, end = found[:, 0], at[found[:, 0]] + found[:, 2], at[found[:, 0]] + found[:, 3]
                 place = origin[start] - origin[at[row]] if len(row) else start
                 length = origin[end - 1] + 1 - origin[start] if len(row) else start
                 take = pa.array(row)
-                columns = [part["id"].take(take), part["row_hash"].take(take), *map(pa.array, (index.ids[found[:, 1]], place, length, found[:, 4]))]
+                columns = [part["id"].take(take), part["row_hash"].take(take), *map(pa.array, (found[:, 5], place, length, found[:, 4]))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "row_hash", "item_id", "start", "length", "edits"])
 
     return frame.mapInArrow(scan, MATCHES)

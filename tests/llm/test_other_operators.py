@@ -105,8 +105,17 @@ def test_benchmark_items_are_found_with_a_few_edits(spark):
     docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     for block in (1 << 23, 300):
         found = find_benchmark_items(docs, items, block_chars=block).collect()
-        assert sorted((r.doc_id or -1, r.item_id, r.edits > 0) for r in found) == [(-1, 3, False), (-1, 4, False), (1, 0, False), (2, 1, True)]
-    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [0, 3, 4, 6]
+        assert sorted((r.doc_id or -1, r.item_id, r.edits > 0) for r in found) == [(-1, 3, False), (-1, 4, False), (1, 0, False), (2, 1, True), (6, 9, False)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [0, 3, 4]
+
+
+def test_short_benchmark_items_are_found_too(spark):
+    items = [(1, "What is 2 + 3?"), (2, " ten\n"), (3, "Who wrote Don Quixote?"), (4, "a" + " " * 40 + "b"), (5, " \t"), (6, "二加三"), (7, "x")]
+    docs = ["Quiz: what  is 2 + 3? 5", "what is 2 + 31?", "often, tend", "(Ten)", "So who wrote Don Quijote?", "who wrote the quixotic", "a b", "问二加三等于几", "x", "", None]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").coalesce(1)
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = [(0, 1, 6, 15, 0), (3, 2, 1, 3, 0), (4, 3, 3, 22, 1), (6, 4, 0, 3, 0), (7, 6, 1, 3, 0), (8, 7, 0, 1, 0)]
+    assert sorted((r.doc_id, r.item_id, r.start, r.length, r.edits) for r in found) == want
 
 
 def test_an_item_is_found_with_all_its_edits_in_one_part(spark):
