@@ -168,6 +168,21 @@ def test_neighbours_are_nearly_all_found(spark):
     assert hits >= 0.95 * 10 * 45 and set(found.query_id) == set(range(0, 900, 20))
 
 
+def test_far_longer_vectors_leave_the_others_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[[0, 7]] *= 1e5
+    x[900:] *= 1e-3
+    found = nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10).toPandas()
+    hits = 0
+    for q in range(0, 1500, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score)[:10]) & set(found[found.query_id == q].vec_id))
+    assert hits >= 0.95 * 10 * 75
+
+
 def test_quality_holds_on_documents_it_has_not_seen(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8)))
