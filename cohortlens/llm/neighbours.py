@@ -188,7 +188,7 @@ def walk(graph: DataFrame, points: DataFrame, entries: list[int], keep: int, gro
     """``query``, ``found``: the nodes of each band nearest to each query node that a greedy search of the graph meets.
 
     A search starts from the query's own lists and from ``entries``. It goes on from the nearest ``PATHS`` nodes of each query and band that haven't
-    been left yet, until there are none for nearly all queries.
+    been left yet, until there are none.
     """
 
     def measure(table: pa.Table) -> pa.Table:
@@ -211,7 +211,7 @@ def walk(graph: DataFrame, points: DataFrame, entries: list[int], keep: int, gro
             scored = scored.unionByName(known).groupBy("query", "found", "band").agg(F.max("score").alias("score"), F.max("left").alias("left"))
         ranked = scored.withColumn("n", F.row_number().over(near)).where(F.col("n") <= keep + PATHS)
         known = stored(ranked.withColumn("now", ~F.col("left") & (F.col("n") <= PATHS)), "walk")
-        if known.where("now").count() <= ENOUGH * PATHS * known.select("query", "band").distinct().count():
+        if known.where("now").isEmpty():
             return known.where(F.col("n") <= keep).select("query", "found")
         steps = known.where("now").join(graph.withColumnRenamed("node", "found"), "found").select("query", F.explode("links").alias("found"))
         known = known.select("query", "found", "band", "score", (F.col("left") | F.col("now")).alias("left"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import chat_format, packing, warc
 from cohortlens.llm.decontamination import drop_contaminated, find_benchmark_items
-from cohortlens.llm.neighbours import nearest_neighbours
+from cohortlens.llm.neighbours import POINTS, nearest_neighbours, walk
 from cohortlens.llm.quality import score_quality
 from cohortlens.llm.url_filter import judge_urls
 
@@ -183,6 +183,15 @@ def test_far_longer_vectors_leave_the_others_their_neighbours(spark):
     assert hits >= 0.95 * 10 * 75
 
 
+def test_a_search_goes_on_while_a_single_query_has_nodes_to_leave(spark):
+    # Nodes 0 to 8 form a chain towards larger products; the other 60 queries are done at once.
+    x = {i: [1.0, i / 10, 0.0] for i in range(9)} | {i: [1.0, -1.0, 0.0] for i in range(100, 160)}
+    points = [(i, 0, i if i == 0 or i >= 100 else None, False, bytearray(np.array(v, np.float32).tobytes())) for i, v in x.items()]
+    graph = spark.createDataFrame([(i, [min(i + 1, 8)] if i < 9 else [i]) for i in x], "node long, links array<long>")
+    found = walk(graph, spark.createDataFrame(points, POINTS), [100], 10, 1).where("query = 0").collect()
+    assert {r.found for r in found} == {*range(9), 100}
+
+
 def test_quality_holds_on_documents_it_has_not_seen(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8)))
