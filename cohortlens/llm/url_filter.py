@@ -1,10 +1,11 @@
 """Allow and block rules for URLs, applied by one sorted sweep.
 
-A rule names a host and a path prefix and covers all subdomains. With the host's
-labels reversed, the URLs below a rule form an interval of sorted keys, and
-intervals of one host nest or lie apart. A URL looks for rules at each of its
-parent hosts. Keys and interval ends are sorted together; the sweep keeps, for
-each nesting level, the rule that is open there, and the deepest one applies.
+A rule names a host and a path prefix and covers all subdomains. A URL looks for
+rules at each of its parent hosts. The paths below a rule form an interval of
+sorted paths, and intervals of one host nest or lie apart. Paths and interval
+ends are sorted together; the sweep keeps, for each nesting level, the rule that
+is open there, and the deepest one applies. Of several hosts' rules the longest
+decides.
 """
 
 from __future__ import annotations
