@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import find_benchmark_items
+from cohortlens.llm.filter_audit import failed_filters, filter_interactions
+from cohortlens.llm.line_dedup import drop_repeated_lines
 from cohortlens.llm.near_dedup import near_duplicate_groups
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.quality import score_quality
+from cohortlens.llm.resampling import draw_like_target
 from cohortlens.llm.substring_dedup import remove_repeated_words
 from cohortlens.llm.suffix_array_dedup import remove_repeated_bytes
 from cohortlens.llm.url_filter import judge_urls
@@ -89,3 +92,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = load_table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
     scored = score_quality(load_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, per language."""
+    labels = load_table(spark, folder, "labels").select(
+        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_interactions(failed_filters(load_table(spark, folder, "documents")), labels)
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return draw_like_target(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier one has."""
+    cut = drop_repeated_lines(load_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
