@@ -7,24 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import analyses, modeling, reports, streams
+from cohortlens.plans import analyses, modeling, reports, retention, selection, streams
 
-
-# Public helpers of the plan modules that are not analyses of (spark, data_dir).
-_HELPERS = {"flatten", "churn_pipeline", "fit", "time_split", "modelling_table", "tenure_band"}
+# Tables that the analyses share rather than analyses of their own.
+_SHARED = {"modelling_table", "churn_examples"}
 
 
 def _public_functions(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The module's public functions of (spark, data_dir); others are its helpers."""
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if fn.__module__ == module.__name__ and not name.startswith("_")
-        and name not in _HELPERS
+        if fn.__module__ == module.__name__ and not name.startswith("_") and name not in _SHARED
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
 def analyses_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (analyses, streams, reports, modeling):
+    for module in (analyses, streams, reports, modeling, retention, selection):
         found.update(_public_functions(module))
     return found

@@ -27,7 +27,7 @@ def sql_text(name: str) -> str:
 
 
 # Fragments that are building blocks, not analyses of their own.
-_FRAGMENTS = {"upper_gamma_q"}
+_FRAGMENTS = {"upper_gamma_q", "dated_labels", "exposed_months", "customer_churn_labels"}
 
 
 def oracle_queries() -> dict[str, str]:
