@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cohortlens.llm import text as T
 from cohortlens.llm.frames import NO_ID, packed, stored
@@ -41,6 +40,8 @@ class WordTokens:
     """
 
     def __init__(self, file: str):
+        from tokenizers import Tokenizer  # only the tasks that tokenise need it
+
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 OPEN, URL, CLOSE = 0, 1, 2
 AFTER_ALL = "\U0010ffff"
-SHARES = 64  # sweeps that the URLs of one host are dealt to
+LEAST_SHARES, URLS_PER_SHARE = 64, 1 << 20  # the sweeps that the URLs of one host are dealt to grow with the table
+
+
+def shares_of(n_urls: int) -> int:
+    """How many sweeps share the URLs of one host."""
+    return max(LEAST_SHARES, -(-n_urls // URLS_PER_SHARE))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -50,11 +55,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     bounds = bounds.withColumn("level", opened - (F.col("kind") == OPEN).cast("int"))
     levels = (bounds.agg(F.max("level")).first()[0] or 0) + 1
 
+    shares = shares_of(pages.count())
     reversed_host = F.reverse(F.split("host", r"\."))
     parents = F.transform(F.sequence(F.lit(0), F.size(reversed_host)), lambda n: F.array_join(F.reverse(F.slice(reversed_host, F.lit(1), n)), "."))
     looks = urls.select("host", "path", F.explode(F.array_distinct(parents)).alias("at")).join(rules.select("at").distinct(), "at", "left_semi")
-    looks = looks.select("at", F.col("path").alias("key"), F.lit(URL).alias("kind"), F.pmod(F.xxhash64("host", "path"), F.lit(SHARES)).alias("share"), "host", "path")
-    ends = bounds.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    looks = looks.select("at", F.col("path").alias("key"), F.lit(URL).alias("kind"), F.pmod(F.xxhash64("host", "path"), F.lit(shares)).alias("share"), "host", "path")
+    ends = bounds.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
     sweep = Window.partitionBy("at", "share").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
     rule = F.struct((F.col("kind") == OPEN).alias("open"), F.concat("at", "prefix").alias("rule"), "verdict")
     stack = [F.last(F.when(F.col("level") == n, rule), ignorenulls=True).over(sweep) for n in range(levels)]

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm import chat_format, packing, warc
 from cohortlens.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -137,7 +138,7 @@ def test_every_token_is_packed_once(spark, tokenizer):
     texts = [" ".join(rng.choices(["Tok", "it's", "42nd", "naïve", "a\u0301", "ΟΔΟΣ", "x\u2003y", "!?"], k=rng.randint(0, 90))) for _ in range(120)]
     rows = list(enumerate(texts + [None, "", "a <|endoftext|> b"])) + [(0, texts[0])]
     found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer, 100, 1).collect()
-    plain = packing.Tokenizer.from_file(tokenizer)
+    plain = Tokenizer.from_file(tokenizer)
     want, total = [], 0
     for i, t in rows:
         ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
