@@ -9,7 +9,8 @@ import re
 import pytest
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from cohortlens.llm.frames import packed
+from cohortlens.llm.near_dedup import bucket_groups, candidate_groups, drop_near_duplicates, grouped_rows, near_duplicate_groups, sketches
 from cohortlens.llm.substring_dedup import remove_repeated_words
 from cohortlens.llm.suffix_array_dedup import remove_repeated_bytes
 
@@ -88,10 +89,26 @@ def exact_groups(texts, words, percent):
 @pytest.mark.parametrize("part", [4096, 5])
 def test_near_duplicate_groups_match_all_pairs(docs, monkeypatch, part):
     monkeypatch.setattr("cohortlens.llm.near_dedup.GROUP_SETS", part)
+    monkeypatch.setattr("cohortlens.llm.near_dedup.GROUP_SIGNATURES", part)
+    monkeypatch.setattr("cohortlens.llm.near_dedup.LEADERS", 2 if part == 5 else 64)
     found = near_duplicate_groups(docs, 3, 85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == exact_groups(made_up_texts(), 3, 85)
 
 
+def test_texts_that_share_half_their_words_form_no_large_group(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    common = words(100)
+    texts = [f"{common} {words(50)}" for _ in range(400)]  # two thirds of each text, half of the union
+    texts += [texts[0] + " end", texts[5].replace(" ", "\t")]
+    frame = packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    sketch = sketches(frame, 3).persist()
+    largest = lambda groups: groups.groupBy("candidates").count().agg({"count": "max"}).first()[0]
+    assert largest(bucket_groups(sketch)) > 300 and largest(candidate_groups(sketch, 85)) == 2
+    kept = {r.id for r in grouped_rows(frame, 3, 85).where("first.id = id").collect()}
+    assert kept == set(range(400))
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = {r.doc_id for r in drop_near_duplicates(docs).collect()}
     assert kept == {i for i, (_, _, own) in exact_groups(made_up_texts(), 5, 80).items() if own}
