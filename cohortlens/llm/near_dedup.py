@@ -117,27 +117,49 @@ def spanning_links(n: int, similar: Similar) -> Iterator[tuple[int, int]]:
                 component[component == c] = component[p]
 
 
-def by_shingles(shingles: list[np.ndarray], percent: int) -> Similar:
-    """Compares full shingle sets: counts what one set shares with all others at once."""
-    size = np.array([len(s) for s in shingles])
-    owner = np.repeat(np.arange(len(size)), size)
-    by = np.argsort(flat := np.concatenate(shingles), kind="stable")
+def sharing(sets: list[np.ndarray]) -> Similar:
+    """For the place of one set, the places of all sets that hold one of its values, once per value."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    by = np.argsort(flat := np.concatenate(sets), kind="stable")
     values, first = np.unique(flat[by], return_index=True)
     first, owner = np.r_[first, len(flat)], owner[by]
 
+    def found(p: int) -> np.ndarray:
+        at = np.searchsorted(values, sets[p])
+        return np.concatenate([owner[a:b] for a, b in zip(first[at], first[at + 1])])
+
+    return found
+
+
+def by_shingles(shingles: list[np.ndarray], percent: int) -> Similar:
+    """Compares full shingle sets: counts what one set shares with all others at once."""
+    size, shared_with = np.array([len(s) for s in shingles]), sharing(shingles)
+
     def similar(p: int) -> np.ndarray:
-        at = np.searchsorted(values, shingles[p])
-        shared = np.bincount(np.concatenate([owner[a:b] for a, b in zip(first[at], first[at + 1])]), minlength=len(size))
+        shared = np.bincount(shared_with(p), minlength=len(size))
         return np.flatnonzero(100 * shared >= percent * (size + size[p] - shared))
 
     return similar
 
 
 def by_signatures(signatures: list[np.ndarray], percent: int) -> Similar:
-    """Compares signatures: as many equal bytes as sets of the wanted overlap have but for a chance of 1e-9."""
+    """Compares signatures that agree in a whole band.
+
+    Similar are those with as many equal bytes as sets of the wanted overlap
+    have but for a chance of 1e-9.
+    """
     rows, n = np.stack(signatures), BANDS * ROWS
     least = n * percent / 100 - 6 * (n * percent * (100 - percent)) ** 0.5 / 100
-    return lambda p: np.flatnonzero((rows == rows[p]).sum(axis=1) >= least)
+    bands = np.zeros((len(rows), BANDS, 8), np.uint8)
+    bands[:, :, :ROWS] = rows.reshape(-1, BANDS, ROWS)
+    bands[:, :, ROWS] = np.arange(BANDS)
+    in_a_bucket = sharing(list(bands.view(np.uint64)[:, :, 0]))
+
+    def similar(p: int) -> np.ndarray:
+        near = np.unique(in_a_bucket(p))
+        return near[(rows[near] == rows[p]).sum(axis=1) >= least]
+
+    return similar
 
 
 def links_within(groups: DataFrame, attach: Callable[[DataFrame], DataFrame], compare: Callable[[list[np.ndarray], int], Similar], percent: int, most: int) -> DataFrame:
