@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.calendar import utc_month
 from cohortlens.functions.numeric import coerce_numeric, parse_iso_date, percent
-from cohortlens.operators.features import month_index
+from cohortlens.operators.features import first_day, month_index
 from cohortlens.operators.outcomes import exposed_months, first_churn_months
 from cohortlens.operators.ranks import cumulative_counts
 from cohortlens.operators.scalar import with_scalar_columns
@@ -39,8 +39,8 @@ def early_warnings(master: DataFrame, panel: DataFrame, billing_months: DataFram
     customer. Counts are 0 without rows; the data ratio compares mean monthly use
     with the three months before and is NULL where either is missing.
     """
-    as_of = panel.agg(F.trunc(F.max(parse_iso_date("fecha")), "month")).scalar()
-    age = lambda month: month_index(as_of) - month_index(month)
+    latest = panel.agg(month_index(F.max(parse_iso_date("fecha")))).scalar()
+    age = lambda month: latest - month_index(month)
     recent = F.col("age") < RECENT_MONTHS
     within = lambda table, month, months: table.withColumn("age", age(month)).where(F.col("age").between(0, months - 1))
     billing = within(billing_months, month_of("periodo"), 2 * RECENT_MONTHS).groupBy(KEY).agg(
@@ -50,11 +50,11 @@ def early_warnings(master: DataFrame, panel: DataFrame, billing_months: DataFram
     counts = ("n_contacts", "n_unresolved", "n_cancel_intent")
     support = within(support_months, F.col("month"), RECENT_MONTHS).groupBy(KEY).agg(*[F.sum(c).alias(c) for c in counts])
     network = within(network_months, month_of("mes"), RECENT_MONTHS).groupBy("zona_id").agg(F.sum("outages").alias("zone_outages"))
-    left = panel.where(coerce_numeric("churn") == 1).select(KEY)
+    left = panel.where(coerce_numeric("churn") == 1).select(KEY).distinct()
     current = master.select(KEY, "zona_id").join(left, KEY, "left_anti")
     joined = current.join(billing, KEY, "left").join(support, KEY, "left").join(network, "zona_id", "left")
     return joined.fillna(0, ["unpaid_months", *counts]).select(
-        KEY, as_of.alias("as_of_month"), "unpaid_months", *counts, "data_ratio", "zone_outages"
+        KEY, first_day(latest).alias("as_of_month"), "unpaid_months", *counts, "data_ratio", "zone_outages"
     )
 
 

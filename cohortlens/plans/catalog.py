@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.plans import analyses, modeling, reports, retention, selection, streams
 
 # Tables that the analyses share rather than analyses of their own.
-_SHARED = {"modelling_table", "churn_examples"}
+_SHARED = {"modelling_table"}
 
 
 def _public_functions(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
