@@ -12,26 +12,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every end of the links ``a``-``b``.
 
     Alternates large-star and small-star: each node ties its larger, then its
-    smaller neighbours to the smallest node it knows, until nothing changes.
+    smaller neighbours to the smallest node it knows, until only stars are left.
     The least neighbour is found by an aggregate, so a node with very many
     links is never gathered in one place. NULL ends and loops are left out; no
     links give no rows.
     """
-    edges, before = stored(links.where("a <> b").select("a", "b").distinct(), "links"), None
-    while True:
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _all_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "stars")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one smaller node that points to none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    state = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return state.where("up + down > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-    return both.where("b > a").join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -65,11 +65,11 @@ def remove_repeated_words(
                 yield found.select(["node", "prefix", "id", "row_hash", "pos", "later"])
 
     def subtree(table: pa.Table) -> pa.Table:
-        node, ids = np.asarray(table["node"]), np.asarray(table["id"])
+        node, ids, least = (np.asarray(table[c]) for c in ("node", "id", "least"))
         by = np.lexsort((ids, node))
         node, ids = node[by], ids[by]
         new = np.r_[True, node[1:] != node[:-1]]
-        smallest = ids[new][np.cumsum(new) - 1]
+        smallest = np.minimum(ids[new][np.cumsum(new) - 1], least[by])
         return table.select(["id", "row_hash", "pos"]).take(pa.array(by[ids > smallest]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +90,15 @@ def remove_repeated_words(
     open_suffixes = found.where(~F.col("later"))
     compared = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b % 2 == 1, F.shiftright(b.bitwiseAND(0xFFFFFFFF), 2)).otherwise(0))
     trees = -(-(blocks.agg(F.sum(compared)).first()[0] or 0) // suffixes_per_tree) * 4
-    crowded = open_suffixes.groupBy("prefix").count().where(F.col("count") > suffixes_per_tree // 4).select("prefix", F.lit(True).alias("crowded"))
-    tree = F.pmod(F.xxhash64(F.when(F.col("crowded"), F.col("node")).otherwise(F.col("prefix"))), F.lit(max(1, trees)))
+    # A passage that very many documents share has its smallest id counted beforehand, and its suffixes are dealt to all trees.
+    most = suffixes_per_tree // 4
+    nodes = open_suffixes.groupBy("prefix", "node").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    crowded = nodes.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > most).select("prefix", F.lit(True).alias("crowded"))
+    shared = nodes.where(F.col("n") > most).select("prefix", "node", "least")
+    own = F.when(F.col("least").isNotNull(), F.xxhash64("id", "row_hash", "pos")).when(F.col("crowded"), F.xxhash64("node")).otherwise(F.xxhash64("prefix"))
     repeats = (
-        open_suffixes.join(crowded, "prefix", "left")
-        .select(tree.alias("tree"), "node", "id", "row_hash", "pos")
+        open_suffixes.join(crowded, "prefix", "left").join(shared, ["prefix", "node"], "left")
+        .select(F.pmod(own, F.lit(max(1, trees))).alias("tree"), "node", "id", "row_hash", "pos", F.coalesce("least", F.lit((1 << 63) - 1)).alias("least"))
         .groupBy("tree")
         .applyInArrow(subtree, "id long, row_hash long, pos int")
         .union(found.where("later").select("id", "row_hash", "pos"))
