@@ -75,15 +75,9 @@ def clean_values(raw: DataFrame) -> DataFrame:
     raw rows clean to identical rows, so a per-key minimum is the same with or
     without them, and the whole-row deduplication shuffle can be skipped.
     """
-    return raw.withColumns(
-        {
-            **{c: coerce_numeric(c) for c in CUSTOMER_NUMERIC_COLUMNS},
-            "sexo": F.when(F.col("sexo").isin(list(SEX_CATALOG)), F.col("sexo")),
-            "estado_civil": F.when(F.col("estado_civil").isin(list(MARITAL_CATALOG)), F.col("estado_civil")),
-        }
-    ).withColumn(
-        "antiguedad_meses", F.when(F.col("antiguedad_meses") >= 0, F.col("antiguedad_meses"))
-    )
+    coerced = coerce_columns(raw, CUSTOMER_NUMERIC_COLUMNS)
+    listed = null_out_of_catalog(null_out_of_catalog(coerced, "sexo", SEX_CATALOG), "estado_civil", MARITAL_CATALOG)
+    return null_below(listed, "antiguedad_meses")
 
 
 def iqr_outlier_flags(
