@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort import as_text, long_levels
 from cohortlens.operators.ranks import rank_table
+from cohortlens.sources.storage import stored
 
 MAX_STEPS = 30
 Z_95 = 1.959963984540054
@@ -101,11 +102,10 @@ def hazard_ratios(customers: DataFrame, numbers: Sequence[str], categories: Sequ
     level; estimates that the data don't determine are NULL.
     """
     spark = customers.sparkSession
-    whole = customers.select("duration", "churned", *numbers, *categories).dropna()
+    whole = stored(customers.select("duration", "churned", *numbers, *categories).dropna(), "complete-customers")
     idle = [key for key, (_, left) in _level_counts(whole, categories).items() if not left]
     for variable in {v for v, _ in idle}:
         whole = whole.where(~as_text(variable).isin([level for v, level in idle if v == variable]))
-    whole = whole.checkpoint()
     counts = _level_counts(whole, categories)
     base = {v: min((-n, level) for (w, level), (n, _) in counts.items() if w == v)[1] for v in {v for v, _ in counts}}
     terms = [(v, level) for v, level in sorted(counts) if base[v] != level]
@@ -116,7 +116,7 @@ def hazard_ratios(customers: DataFrame, numbers: Sequence[str], categories: Sequ
         for column in numbers:
             ranked = _with_rank_share(ranked, column)
         x = F.array(*[F.col(c) for c in numbers], *[(as_text(v) == level).cast("double") for v, level in terms])
-        design = ranked.select(x.alias("x"), "duration", "churned").checkpoint()
+        design = stored(ranked.select(x.alias("x"), "duration", "churned"), "hazard-design")
         for key, b, e in zip([(c, "") for c in numbers] + terms, *fit_hazards(design, len(numbers) + len(terms))):
             if not np.isnan(b):
                 ratios[key] = tuple(float(np.exp(v)) for v in (b, b - Z_95 * e, b + Z_95 * e))
