@@ -4,7 +4,6 @@ All rows are made up for the tests.
 """
 
 import hashlib
-import os
 import random
 import re
 import zlib
