@@ -93,11 +93,11 @@ def remove_repeated_words(
     # A passage that very many documents share has its smallest id counted beforehand, and its suffixes are dealt to all trees.
     most = suffixes_per_tree // 4
     nodes = open_suffixes.groupBy("prefix", "node").agg(F.count("*").alias("n"), F.min("id").alias("least"))
-    crowded = nodes.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > most).select("prefix", F.lit(True).alias("crowded"))
-    shared = nodes.where(F.col("n") > most).select("prefix", "node", "least")
-    own = F.when(F.col("least").isNotNull(), F.xxhash64("id", "row_hash", "pos")).when(F.col("crowded"), F.xxhash64("node")).otherwise(F.xxhash64("prefix"))
+    shared = F.map_from_entries(F.collect_list(F.when(F.col("n") > most, F.struct("node", "least"))))
+    crowded = nodes.groupBy("prefix").agg(F.sum("n").alias("n"), shared.alias("shared")).where(F.col("n") > most).drop("n")
+    own = F.when(F.col("least").isNotNull(), F.xxhash64("id", "row_hash", "pos")).when(F.col("shared").isNotNull(), F.xxhash64("node")).otherwise(F.xxhash64("prefix"))
     repeats = (
-        open_suffixes.join(crowded, "prefix", "left").join(shared, ["prefix", "node"], "left")
+        open_suffixes.join(crowded, "prefix", "left").withColumn("least", F.try_element_at("shared", "node"))
         .select(F.pmod(own, F.lit(max(1, trees))).alias("tree"), "node", "id", "row_hash", "pos", F.coalesce("least", F.lit((1 << 63) - 1)).alias("least"))
         .groupBy("tree")
         .applyInArrow(subtree, "id long, row_hash long, pos int")
