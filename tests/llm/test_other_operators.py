@@ -10,11 +10,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm import chat_format, packing, warc
+from cohortlens.llm import chat_format, packing, quality, warc
 from cohortlens.llm.decontamination import drop_contaminated, find_benchmark_items
 from cohortlens.llm.neighbours import POINTS, nearest_neighbours, walk
 from cohortlens.llm.quality import score_quality
@@ -214,3 +217,24 @@ def test_a_sample_of_the_labels_rejects_no_more_than_all_of_them(spark):
     for most in (20000, 600):  # the kinds look alike, so the share of poor labels alone sets how many are rejected
         poor = score_quality(docs, labels, max_labels=most).where("not good").count()
         assert 0.07 * 6000 < poor < 0.17 * 6000
+
+
+def test_every_labelled_document_is_learnt_from(spark, monkeypatch):
+    # Made-up texts: 60 good ones and 3 poor ones, or the other way round. Each should be in a pair.
+    met = []
+
+    class Spy(LogisticRegression):
+        def fit(self, pairs):
+            met.append(pairs.select("label", vector_to_array("features").alias("gap")).collect())
+            return super().fit(pairs)
+
+    monkeypatch.setattr(quality, "LogisticRegression", Spy)
+    docs = spark.createDataFrame([(i, "word " * (i + 1)) for i in range(63)], "id long, text string")
+    length = quality.features(pa.array(["word " * (i + 1) for i in range(63)]))[:, 0]
+    for many in (True, False):
+        labels = spark.createDataFrame([(i, (i >= 3) == many) for i in range(63)], "id long, good boolean")
+        quality.preference_model(docs, labels)
+        good, poor = (range(3, 63), range(3)) if many else (range(3), range(3, 63))
+        want = sorted(round(float(length[g] - length[p]), 4) for g in good for p in poor)
+        found = sorted(round(r.gap[0] if r.label else -r.gap[0], 4) for r in met.pop())
+        assert found == pytest.approx(want, abs=2e-4)
