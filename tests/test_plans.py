@@ -2,6 +2,7 @@
 
 import re
 
+from cohortlens.operators import partitions
 from cohortlens.operators.ranks import BUCKET_BYTES_CONF
 from cohortlens.plans import analyses
 
@@ -61,3 +62,14 @@ def test_whole_table_tests_attach_totals_without_cross_joins(spark, sf001):
     ):
         plan = _plan(fn(spark, sf001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _groups_only_after_dealing(plan: str, keys: str) -> bool:
+    """Whether rows are dealt by ``keys`` to 200 tasks, with no grouping by many keys below that."""
+    below = re.split(rf"Exchange hashpartitioning\({keys}, 200\), REPARTITION_BY_NUM", plan)
+    return len(below) == 2 and "Aggregate" not in below[1].split("FileScan")[0]
+
+
+def test_billing_report_deals_invoices_to_small_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(partitions, "PART_BYTES", 1)
+    assert _groups_only_after_dealing(_plan(analyses.billing_quality_report(spark, sf0001)), r"factura_id#\d+L?")
