@@ -4,7 +4,7 @@ import re
 
 from cohortlens.operators import partitions
 from cohortlens.operators.ranks import BUCKET_BYTES_CONF
-from cohortlens.plans import analyses
+from cohortlens.plans import analyses, retention
 
 
 def _plan(df) -> str:
@@ -73,3 +73,10 @@ def _groups_only_after_dealing(plan: str, keys: str) -> bool:
 def test_billing_report_deals_invoices_to_small_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(partitions, "PART_BYTES", 1)
     assert _groups_only_after_dealing(_plan(analyses.billing_quality_report(spark, sf0001)), r"factura_id#\d+L?")
+
+
+def test_known_labels_deal_loads_to_small_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(partitions, "PART_BYTES", 1)
+    plan = _plan(retention.churn_labels_as_known(spark, sf0001))
+    assert _groups_only_after_dealing(plan, r"cliente_id#\d+, mi#\d+")
+    assert re.search(r"hashpartitioning\(cliente_id#\d+, 200\), REPARTITION_BY_NUM", plan)
