@@ -1,6 +1,7 @@
 """The corpus pipeline on the smallest tables."""
 
 import corpus_pipeline
+from cohortlens.llm import quality
 from cohortlens.sources.tables import load_table
 
 
@@ -22,3 +23,13 @@ def test_cutting_repeats_keeps_the_layout_of_the_rest(spark):
     want = {**texts, 3: "One\n\n  \n\n\tlast  é\n", 6: " end"}
     del want[4]
     assert {r.doc_id: (r.text, r.n_chars) for r in found.collect()} == {i: (t, None if t is None else len(t)) for i, t in want.items()}
+
+
+def test_the_first_stage_learns_from_all_labels(spark, tmp_path, monkeypatch):
+    # Made-up rows. Whatever is passed on to the model besides the tables is a limit on the labels.
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    seen = []
+    monkeypatch.setattr(quality, "preference_model", lambda docs, labels, *limits: seen.append((labels.count(), limits)))
+    corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert seen == [(2, (None,))]
