@@ -5,9 +5,11 @@ All texts, chats, pages and damaged archives are made up for the tests.
 
 import gzip
 import hashlib
+import json
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +157,24 @@ def test_every_token_is_packed_once(spark, tokenizer):
     assert max(sequences.values()) <= 100 and len(sequences) <= 1.02 * total / 100 + 1
 
 
+def test_words_are_learnt_once_whatever_their_case_and_punctuation(tokenizer, tmp_path):
+    rng = random.Random(5)
+    words = ["Tree", "tree,", "TREE***", "tree.'s", "it's", "It's,", "a=\u0338b", "Ärger,", "x,y", "(tree)", "<|ENDOFTEXT|>", "42nd", "42,", "A\u030a"]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(40)]
+    cased = json.loads(Path(tokenizer).read_text())
+    cased["normalizer"] = None
+    joined = {**cased, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, cased["pre_tokenizer"]["pretokenizers"][1]]}}
+    for name, changed in {"cased": cased, "joined": joined}.items():
+        (tmp_path / name).write_text(json.dumps(changed))
+    for file in (tokenizer, str(tmp_path / "cased"), str(tmp_path / "joined")):
+        plain = Tokenizer.from_file(file)
+        want = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert list(packing.WordTokens(file).encode([t.encode() for t in texts])) == want
+    tokens = packing.WordTokens(tokenizer)
+    list(tokens.encode([b"Tree tree, TREE*** tree. Tree, tree***"]))
+    assert sorted(tokens.known) == [b"***", b",", b".", b"tree"]
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(900, 12)) * rng.uniform(0.5, 2, (900, 1))
