@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -175,6 +176,21 @@ def test_words_are_learnt_once_whatever_their_case_and_punctuation(tokenizer, tm
     assert sorted(tokens.known) == [b"***", b",", b".", b"tree"]
 
 
+def test_words_stay_known_from_task_to_task(tokenizer, monkeypatch):
+    class Docs:
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    made, plain = [], packing.WordTokens
+    monkeypatch.setattr(packing, "WordTokens", lambda file: made.append(file) or plain(file))
+    packing.word_tokens.cache_clear()
+    task = cloudpickle.dumps(packing.token_pieces(Docs(), tokenizer, 1, 100))
+    batch = pa.RecordBatch.from_pydict({"id": [1], "row_hash": [1], "text": ["a tree"]})
+    for _ in range(2):
+        assert [b["length"].to_pylist() for b in cloudpickle.loads(task)([batch])] == [[3]]
+    assert made == [tokenizer]
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(900, 12)) * rng.uniform(0.5, 2, (900, 1))
